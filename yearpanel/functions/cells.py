@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A count after comma removal and trimming: optional sign and ASCII digits.
-_COUNT_PATTERN = r"^[+-]?[0-9]+$"
+# Characters a count cell may hold: spaces, commas, a sign and ASCII digits.
+_COUNT_CHARS = " ,+-0123456789"
 # A decimal rate after trimming: optional sign, digits, optional point and digits.
 _DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # A short suspect key that can be repaired: optional minus and digits.
@@ -30,22 +30,35 @@ def _col(c: Column | str) -> Column:
 
 def count_text(c: Column | str) -> Column:
     """The cell with every comma removed and surrounding spaces trimmed."""
-    return F.trim(F.regexp_replace(_col(c), ",", ""))
+    return F.trim(F.replace(_col(c), F.lit(","), F.lit("")))
 
 
-def parse_count(c: Column | str) -> Column:
-    """Parse a count such as ``1,071,454``, `` 7`` or ``1,2,3`` to a 32-bit int.
+def count_value(c: Column | str) -> Column:
+    """The integer of a cell already known to be a valid count (see ``is_count``).
 
-    Returns NULL for null cells, fractions, inner spaces, other text and values
-    outside the 32-bit range.
+    Spark's cast trims the surrounding spaces itself, so only the commas are
+    removed here.
     """
-    text = count_text(c)
-    return F.when(text.rlike(_COUNT_PATTERN), text.try_cast("int"))
+    return F.replace(_col(c), F.lit(","), F.lit("")).try_cast("int")
 
 
 def is_count(c: Column | str) -> Column:
-    """True when the cell parses as a count (never NULL)."""
-    return parse_count(c).isNotNull()
+    """True when the cell is a count: after removing every comma and trimming
+    spaces, an optionally signed run of ASCII digits within the 32-bit range.
+
+    ``1,071,454``, `` 7``, ``007`` and ``1,2,3`` (= 123) are counts; null,
+    ``1.5``, ``12 345``, ``n/a``, ``\u2013`` and ``2,147,483,648`` are not. The
+    character check rejects anything but spaces, commas, signs and digits in one
+    pass (so tabs or fractions never reach the cast); the cast then rejects
+    misplaced signs, inner spaces, empty text and overflow. Never NULL.
+    """
+    only_count_chars = F.length(F.translate(_col(c), _COUNT_CHARS, "")) == 0
+    return F.coalesce(only_count_chars & count_value(c).isNotNull(), F.lit(False))
+
+
+def parse_count(c: Column | str) -> Column:
+    """Parse a count to a 32-bit int; NULL when the cell is not a count."""
+    return F.when(is_count(c), count_value(c))
 
 
 def parse_rate(c: Column | str) -> Column:

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearpanel.functions.cells import (
+    count_value,
     decode_cp1252,
     is_count,
     is_rate_or_null,
-    parse_count,
     parse_rate,
     repair_key,
 )
@@ -55,15 +55,17 @@ def type_cases(raw: DataFrame) -> DataFrame:
     """Valid cases rows with decoded labels and parsed counts and rate.
 
     ``raw`` is a position-bound cases table. Repeated rows stay repeated; the
-    key is kept exactly as delivered.
+    key is kept exactly as delivered. Cells are checked in the filter and
+    converted without re-checking in the projection, since only valid rows
+    reach it.
     """
     return raw.where(_all_valid(case_checks())).select(
         "area_id",
         "key",
         decode_cp1252("offence").alias("label"),
-        parse_count("year").alias("year"),
-        parse_count("recorded").alias("cases"),
-        parse_count("attempted").alias("attempts"),
+        count_value("year").alias("year"),
+        count_value("recorded").alias("cases"),
+        count_value("attempted").alias("attempts"),
         parse_rate("clearance_pct").alias("clearance_rate"),
         "released_at",
     ).select(*TYPED_CASE_COLUMNS)
@@ -75,9 +77,9 @@ def type_suspects(raw: DataFrame) -> DataFrame:
         "area_id",
         repair_key("key").alias("key"),
         F.col("offence").alias("label"),
-        parse_count("year").alias("year"),
-        parse_count("suspects").alias("suspects"),
-        *[parse_count(band).alias(band) for band in BANDS],
+        count_value("year").alias("year"),
+        count_value("suspects").alias("suspects"),
+        *[count_value(band).alias(band) for band in BANDS],
         "released_at",
     ).select(*TYPED_SUSPECT_COLUMNS)
 
@@ -97,7 +99,12 @@ def _checked_cells(checks: list[tuple[str, Column]]) -> Column:
 
 
 def _failed(source: str, raw: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
-    return raw.select(
+    """Invalid rows only, each with the array of its failing cells.
+
+    The cheap row check runs first in generated code; the per-cell array (an
+    interpreted higher-order function) is built only for the rare bad rows.
+    """
+    return raw.where(~_all_valid(checks)).select(
         F.lit(source).alias("source"),
         "area_id",
         "source_file",
@@ -139,7 +146,7 @@ def invalid_cells(case_raw: DataFrame, suspect_raw: DataFrame) -> DataFrame:
 def quarantine_rows(case_raw: DataFrame, suspect_raw: DataFrame) -> DataFrame:
     """One row per invalid raw row with its first failing column and count."""
     failed = failed_case_cells(case_raw).unionByName(failed_suspect_cells(suspect_raw))
-    return failed.where(F.size("bad_cells") > 0).select(
+    return failed.select(
         "source",
         "area_id",
         "source_file",

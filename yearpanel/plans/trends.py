@@ -107,12 +107,18 @@ def approx_yearly_median(spark: SparkSession, data_dir: str, accuracy: int = 100
     )
 
 
-def approx_series_count(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimates of distinct series and distinct keys in the panel."""
+def approx_series_count(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct series and distinct keys in the panel.
+
+    Uses mergeable HLL sketches with 2^lg_k buckets (relative standard error
+    about 0.8% at lg_k=14, so within 2% with over 95% probability). Each task
+    builds a compact sketch; only sketches cross the shuffle.
+    """
     p = panel(spark, data_dir)
+    series_id = F.xxhash64("area_id", "key")
     return p.agg(
-        F.approx_count_distinct(F.struct("area_id", "key"), rsd).alias("series_estimate"),
-        F.approx_count_distinct("key", rsd).alias("keys_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(series_id, lg_k)).alias("series_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).alias("keys_estimate"),
     )
 
 
