@@ -1,0 +1,36 @@
+"""Every job that has a DuckDB version returns the same rows as that SQL,
+on the smallest scale and on the copy with nulls, repeats and odd keys."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tests.compare import duckdb_rows, normalized
+from yearpanel.plans import areas, ingest, labels, reference_sql, releases, series, summary, trends
+
+MODULES = [ingest, summary, releases, labels, series, trends, areas]
+
+
+def job(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_matches_duckdb(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    expected = normalized(duckdb_rows(data_dir, reference_sql.statement(name)))
+    df = job(name)(spark, data_dir)
+    got = normalized(df.collect())
+    assert len(got) == len(expected)
+    assert got == expected
+
+
+def test_every_sql_file_has_a_job():
+    for name in reference_sql.names():
+        assert callable(job(name))
