@@ -19,7 +19,7 @@ from yearpanel.schemas import CASE_MEASURES, PANEL_COLUMNS, SUSPECT_MEASURES
 
 TABLES_DIR_CONF = "spark.yearpanel.tablesDir"
 BUCKETS_CONF = "spark.yearpanel.panelBuckets"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -57,19 +57,29 @@ def overwrite_table(df: DataFrame, location: str) -> DataFrame:
     return df.sparkSession.read.parquet(location)
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
+def table_exists(spark: SparkSession, location: str) -> bool:
+    """True once a write to ``location`` has produced its folder.
+
+    Dynamic partition overwrites leave no marker file at the root, so the
+    folder itself is the sign.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(location, "_SUCCESS"))
+    return fs.exists(path)
 
 
-def _buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+def bucket_of(spark: SparkSession):
+    """Hash bucket of a series (area_id, key) among the configured bucket count."""
+    n = int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+    return F.pmod(F.xxhash64("area_id", "key"), F.lit(n)).cast("int")
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("area_id", "key"), F.lit(n)).cast("int")
+def read_side_table(spark: SparkSession, location: str, schema) -> DataFrame:
+    """Read a side table written by ``upsert_latest``; empty if nothing was written."""
+    if not table_exists(spark, location):
+        return spark.createDataFrame([], schema).drop("bucket")
+    return spark.read.schema(schema).parquet(location).drop("bucket")
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest) -> DataFrame:
@@ -81,13 +91,16 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest
     first, which both cuts the lineage to the files being replaced and lets a
     lost executor recompute from the checkpoint. Applying the same updates twice
     gives the same table.
+
+    Each bucket is written by one task, so ``spark.yearpanel.panelBuckets``
+    should grow with the table (about one bucket per GB of a side table).
     """
-    n = _buckets(spark)
-    incoming = updates.withColumn("bucket", _bucket(n))
-    if _exists(spark, location):
+    incoming = updates.withColumn("bucket", bucket_of(spark))
+    schema = incoming.schema
+    if table_exists(spark, location):
         touched = incoming.select("bucket").distinct()
-        # At most n rows: one per bucket.
-        existing = spark.read.parquet(location).join(F.broadcast(touched), "bucket", "left_semi")
+        # At most one row per bucket: a bound set by configuration, not by data.
+        existing = spark.read.schema(schema).parquet(location).join(F.broadcast(touched), "bucket", "left_semi")
         candidates = existing.unionByName(incoming)
     else:
         candidates = incoming
@@ -99,7 +112,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest
         .partitionBy("bucket")
         .parquet(location)
     )
-    return spark.read.parquet(location).drop("bucket")
+    return read_side_table(spark, location, schema)
 
 
 def panel_from_sides(cases: DataFrame, suspects: DataFrame) -> DataFrame:
