@@ -8,9 +8,9 @@ import os
 import pytest
 
 from tests.compare import duckdb_rows, normalized
-from yearpanel.plans import areas, ingest, labels, reference_sql, releases, series, summary, trends
+from yearpanel.plans import areas, exports, ingest, labels, reference_sql, releases, series, summary, trends
 
-MODULES = [ingest, summary, releases, labels, series, trends, areas]
+MODULES = [ingest, summary, releases, labels, series, trends, areas, exports]
 
 
 def job(name):
