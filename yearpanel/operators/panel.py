@@ -24,12 +24,13 @@ def latest_release(typed: DataFrame, measures: list[str]) -> DataFrame:
     """Keep, per (area_id, key, year), the row of the latest release.
 
     Identical repeats collapse to one row. Distinct rows that tie on
-    ``released_at`` are broken by the measures so reruns agree. Spark turns the
+    ``released_at`` are broken by the measures so reruns agree (rows that tie
+    on every measure give the same panel row whichever wins, so labels are
+    not needed and never decoded for the panel). Spark turns the
     ``row_number() == 1`` filter into a per-partition group limit before the
     shuffle, so repeated deliveries are dropped map-side.
     """
     order = [F.col("released_at").desc()] + [F.col(m).desc_nulls_last() for m in measures]
-    order.append(F.col("label").desc_nulls_last())
     w = Window.partitionBy(*CELL_KEYS).orderBy(*order)
     return (
         typed.withColumn("_release_rank", F.row_number().over(w))

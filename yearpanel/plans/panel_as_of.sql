@@ -46,12 +46,12 @@ typed_suspects AS (
 latest_cases AS (
   SELECT * FROM typed_cases
   QUALIFY row_number() OVER (PARTITION BY area_id, key, year
-    ORDER BY released_at DESC, cases DESC, attempts DESC, clearance_rate DESC NULLS LAST, label DESC NULLS LAST) = 1
+    ORDER BY released_at DESC, cases DESC, attempts DESC, clearance_rate DESC NULLS LAST) = 1
 ),
 latest_suspects AS (
   SELECT * FROM typed_suspects
   QUALIFY row_number() OVER (PARTITION BY area_id, key, year
-    ORDER BY released_at DESC, suspects DESC, age_under_6 DESC, age_6_8 DESC, age_8_10 DESC, age_10_12 DESC, age_12_14 DESC, age_14_16 DESC, age_16_18 DESC, age_18_21 DESC, age_21_23 DESC, age_23_25 DESC, age_25_30 DESC, age_30_40 DESC, age_40_50 DESC, age_50_60 DESC, age_60_plus DESC, label DESC NULLS LAST) = 1
+    ORDER BY released_at DESC, suspects DESC, age_under_6 DESC, age_6_8 DESC, age_8_10 DESC, age_10_12 DESC, age_12_14 DESC, age_14_16 DESC, age_16_18 DESC, age_18_21 DESC, age_21_23 DESC, age_23_25 DESC, age_25_30 DESC, age_30_40 DESC, age_40_50 DESC, age_50_60 DESC, age_60_plus DESC) = 1
 ),
 panel AS (
   SELECT c.area_id, c.key, c.year, c.cases, c.attempts, c.clearance_rate, s.suspects, s.age_under_6, s.age_6_8, s.age_8_10, s.age_10_12, s.age_12_14, s.age_14_16, s.age_16_18, s.age_18_21, s.age_21_23, s.age_23_25, s.age_25_30, s.age_30_40, s.age_40_50, s.age_50_60, s.age_60_plus

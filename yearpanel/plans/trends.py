@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearpanel.operators import trends as trend_ops
@@ -37,13 +37,25 @@ def wide_curve_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak-scaled trend and mean for cases, attempts, suspects and each band.
 
-    The panel is unpivoted once into (measure, value) rows, so all 18 trends
-    share one shuffle and one window instead of 18 separate plans.
+    One window over the series computes the year coverage and all 18 peaks
+    at once; the scaled values are unpivoted afterwards, so the sort sees each
+    panel row once instead of once per measure.
     """
     p = panel(spark, data_dir)
-    long = p.unpivot(["area_id", "key", "year"], TREND_MEASURES, "measure", "m")
+    clipped = p.where(~F.col("key").contains("*") & F.col("year").between(LO, HI))
+    w = Window.partitionBy("area_id", "key")
+    scored = clipped.select(
+        "area_id",
+        "key",
+        "year",
+        F.size(F.collect_set("year").over(w)).alias("_covered"),
+        *[
+            F.try_divide(F.col(m).cast("double"), F.max(m).over(w).cast("double")).alias(m)
+            for m in TREND_MEASURES
+        ],
+    ).where(F.col("_covered") == HI - LO + 1)
+    curves = scored.unpivot(["area_id", "key", "year"], TREND_MEASURES, "measure", "value")
     keys = ["measure", "area_id", "key"]
-    curves = trend_ops.peak_scaled(long, "m", LO, HI, series_keys=keys)
     series_rows = curves.select(*keys, "year", "value", F.lit(False).alias("is_mean"))
     means = curves.groupBy("measure", "year").agg(F.avg("value").alias("value"))
     # One row per measure and year of the range: 18 x 13 rows whatever the data.

@@ -101,10 +101,10 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest
         touched = incoming.select("bucket").distinct()
         # At most one row per bucket: a bound set by configuration, not by data.
         existing = spark.read.schema(schema).parquet(location).join(F.broadcast(touched), "bucket", "left_semi")
-        candidates = existing.unionByName(incoming)
+        # The merge reads the files it replaces, so it is materialised first.
+        merged = latest(existing.unionByName(incoming)).checkpoint(eager=True)
     else:
-        candidates = incoming
-    merged = latest(candidates).checkpoint(eager=True)
+        merged = latest(incoming)
     (
         merged.repartition("bucket")
         .write.mode("overwrite")
