@@ -79,20 +79,39 @@ def yearly_mean(curves: DataFrame, lo: int, hi: int, group_keys: list[str] | Non
 def with_mean_curve(curves: DataFrame, lo: int, hi: int, series_keys: list[str] | None = None) -> DataFrame:
     """Series rows flagged ``is_mean`` false plus the mean curve named ``averages``.
 
-    The mean row has NULL in the first series column and the mean key in ``key``.
+    The mean row has NULL in the first series column and the mean key in
+    ``key``; every year of the range gets one, NULL when no value is defined.
+
+    Series rows and means come out of one aggregate with two grouping sets:
+    each curve row alone (a row id keeps repeated years apart), and each year.
+    So the plan behind ``curves`` runs once; a union of two readers of
+    ``curves`` would run it twice. One spine row per year (no value) makes
+    sure every year has a mean row and is dropped from the series rows.
     """
     keys = series_keys or SERIES_KEYS
     id_col = keys[0]
-    id_type = curves.schema[id_col].dataType
-    series_rows = curves.select(*keys, "year", "value", F.lit(False).alias("is_mean"))
-    means = yearly_mean(curves, lo, hi).select(
-        F.lit(None).cast(id_type).alias(id_col),
-        F.lit(MEAN_CURVE_KEY).alias("key"),
+    spark = curves.sparkSession
+    rows = curves.select(*keys, "year", "value", F.monotonically_increasing_id().alias("_row"))
+    spine = year_spine(spark, lo, hi).select(
+        *[F.lit(None).cast(curves.schema[k].dataType).alias(k) for k in keys],
         "year",
-        "value",
-        F.lit(True).alias("is_mean"),
+        F.lit(None).cast("double").alias("value"),
+        (-F.col("year")).cast("bigint").alias("_row"),
+    )
+    grouped = (
+        rows.unionByName(spine)
+        .groupingSets([[*keys, "year", "_row"], ["year"]], *keys, "year", "_row")
+        .agg(F.avg("value").alias("value"), F.grouping_id().alias("_set"))
     )
-    return series_rows.unionByName(means)
+    is_mean = F.col("_set") != 0
+    kept = grouped.where(is_mean | (F.col("_row") >= 0))
+    return kept.select(
+        *[F.when(~is_mean, F.col(k)).alias(k) for k in keys if k != "key"],
+        F.when(is_mean, F.lit(MEAN_CURVE_KEY)).otherwise(F.col("key")).alias("key"),
+        "year",
+        "value",
+        is_mean.alias("is_mean"),
+    ).select(id_col, *[k for k in keys if k != id_col], "year", "value", "is_mean")
 
 
 def trend_curves(panel: DataFrame, measure: str = "suspects", lo: int = 2005, hi: int = 2017) -> DataFrame:
