@@ -3,6 +3,7 @@
 from yearpanel.functions.cells import (
     collapse_spaces,
     count_text,
+    count_value,
     decode_cp1252,
     has_wildcard,
     is_count,
@@ -15,6 +16,7 @@ from yearpanel.functions.cells import (
 __all__ = [
     "collapse_spaces",
     "count_text",
+    "count_value",
     "decode_cp1252",
     "has_wildcard",
     "is_count",

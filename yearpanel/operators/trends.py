@@ -76,11 +76,20 @@ def yearly_mean(curves: DataFrame, lo: int, hi: int, group_keys: list[str] | Non
     return year_spine(spark, lo, hi).join(F.broadcast(means), "year", "left")
 
 
-def with_mean_curve(curves: DataFrame, lo: int, hi: int, series_keys: list[str] | None = None) -> DataFrame:
+def with_mean_curve(
+    curves: DataFrame,
+    lo: int,
+    hi: int,
+    series_keys: list[str] | None = None,
+    by: str | None = None,
+    by_values: list[str] | None = None,
+) -> DataFrame:
     """Series rows flagged ``is_mean`` false plus the mean curve named ``averages``.
 
     The mean row has NULL in the first series column and the mean key in
     ``key``; every year of the range gets one, NULL when no value is defined.
+    With ``by`` (one of the series keys, e.g. a measure name) there is one mean
+    curve per value of ``by``, for each of ``by_values``.
 
     Series rows and means come out of one aggregate with two grouping sets:
     each curve row alone (a row id keeps repeated years apart), and each year.
@@ -89,29 +98,36 @@ def with_mean_curve(curves: DataFrame, lo: int, hi: int, series_keys: list[str]
     sure every year has a mean row and is dropped from the series rows.
     """
     keys = series_keys or SERIES_KEYS
-    id_col = keys[0]
+    groups = [by] if by else []
     spark = curves.sparkSession
     rows = curves.select(*keys, "year", "value", F.monotonically_increasing_id().alias("_row"))
-    spine = year_spine(spark, lo, hi).select(
-        *[F.lit(None).cast(curves.schema[k].dataType).alias(k) for k in keys],
+    spine = year_spine(spark, lo, hi)
+    if by:
+        # One row per value of ``by`` and year: a size fixed by the caller.
+        labels = F.array(*[F.lit(v) for v in by_values or []])
+        spine = spine.select(F.explode(labels).alias(by), "year")
+    spine = spine.select(
+        *[F.col(k) if k in groups else F.lit(None).cast(curves.schema[k].dataType).alias(k) for k in keys],
         "year",
         F.lit(None).cast("double").alias("value"),
         (-F.col("year")).cast("bigint").alias("_row"),
     )
     grouped = (
         rows.unionByName(spine)
-        .groupingSets([[*keys, "year", "_row"], ["year"]], *keys, "year", "_row")
+        .groupingSets([[*keys, "year", "_row"], [*groups, "year"]], *keys, "year", "_row")
         .agg(F.avg("value").alias("value"), F.grouping_id().alias("_set"))
     )
     is_mean = F.col("_set") != 0
     kept = grouped.where(is_mean | (F.col("_row") >= 0))
-    return kept.select(
-        *[F.when(~is_mean, F.col(k)).alias(k) for k in keys if k != "key"],
-        F.when(is_mean, F.lit(MEAN_CURVE_KEY)).otherwise(F.col("key")).alias("key"),
-        "year",
-        "value",
-        is_mean.alias("is_mean"),
-    ).select(id_col, *[k for k in keys if k != id_col], "year", "value", "is_mean")
+    out = []
+    for k in keys:
+        if k in groups:
+            out.append(F.col(k))
+        elif k == "key":
+            out.append(F.when(is_mean, F.lit(MEAN_CURVE_KEY)).otherwise(F.col("key")).alias("key"))
+        else:
+            out.append(F.when(~is_mean, F.col(k)).alias(k))
+    return kept.select(*out, "year", "value", is_mean.alias("is_mean"))
 
 
 def trend_curves(panel: DataFrame, measure: str = "suspects", lo: int = 2005, hi: int = 2017) -> DataFrame:

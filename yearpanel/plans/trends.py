@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearpanel.operators import trends as trend_ops
 from yearpanel.plans.ingest import panel
 from yearpanel.plans.series import TREND_FIRST_YEAR, TREND_LAST_YEAR
-from yearpanel.schemas import ALL_OFFENCES_KEY, BANDS, MEAN_CURVE_KEY, TREND_MEASURES
+from yearpanel.schemas import ALL_OFFENCES_KEY, BANDS, TREND_MEASURES
 from yearpanel.sources.tables import read_areas
 
 LO, HI = TREND_FIRST_YEAR, TREND_LAST_YEAR
@@ -55,24 +55,9 @@ def measure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     ).where(F.col("_covered") == HI - LO + 1)
     curves = scored.unpivot(["area_id", "key", "year"], TREND_MEASURES, "measure", "value")
-    keys = ["measure", "area_id", "key"]
-    series_rows = curves.select(*keys, "year", "value", F.lit(False).alias("is_mean"))
-    means = curves.groupBy("measure", "year").agg(F.avg("value").alias("value"))
-    # One row per measure and year of the range: 18 x 13 rows whatever the data.
-    spine = (
-        spark.range(1)
-        .select(F.explode(F.array(*[F.lit(m) for m in TREND_MEASURES])).alias("measure"))
-        .select("measure", F.explode(F.sequence(F.lit(LO), F.lit(HI))).alias("year"))
+    return trend_ops.with_mean_curve(
+        curves, LO, HI, series_keys=["measure", "area_id", "key"], by="measure", by_values=TREND_MEASURES
     )
-    mean_rows = spine.join(F.broadcast(means), ["measure", "year"], "left").select(
-        "measure",
-        F.lit(None).cast("bigint").alias("area_id"),
-        F.lit(MEAN_CURVE_KEY).alias("key"),
-        "year",
-        "value",
-        F.lit(True).alias("is_mean"),
-    )
-    return series_rows.unionByName(mean_rows)
 
 
 def mean_curve_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
