@@ -30,31 +30,32 @@ def case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's own figures next to the sums of its districts and cities.
 
-    Child rows are summed per (parent, key, year) with partial aggregation, so a
-    state with very many children still shuffles one row per task and cell.
+    Every panel row is sent twice: as its own area's row and as a child row of
+    its parent. One aggregate per (area, key, year) then holds both the state's
+    own figures and its children's sums, so the panel is computed once, and
+    partial aggregation keeps a state with very many children cheap.
     """
     p = panel(spark, data_dir).select("area_id", "key", "year", "cases", "suspects")
-    parents = read_areas(spark, data_dir).where(F.col("parent_area_id").isNotNull()).select(
-        "area_id", "parent_area_id"
+    parents = read_areas(spark, data_dir).select("area_id", "parent_area_id")
+    rows = p.join(parents, "area_id", "left")
+    roles = F.array(
+        F.struct(F.col("area_id").alias("target"), F.lit(True).alias("own")),
+        F.struct(F.col("parent_area_id").alias("target"), F.lit(False).alias("own")),
     )
-    child_sums = (
-        p.join(parents, "area_id")
-        .groupBy(F.col("parent_area_id").alias("area_id"), "key", "year")
-        .agg(
-            F.sum(F.col("cases").cast("bigint")).alias("child_cases"),
-            F.sum(F.col("suspects").cast("bigint")).alias("child_suspects"),
-            F.count(F.lit(1)).alias("n_children"),
-        )
+    sent = rows.select("key", "year", "cases", "suspects", F.explode(roles).alias("_role")).where(
+        F.col("_role.target").isNotNull()
     )
-    return p.join(child_sums, ["area_id", "key", "year"]).select(
-        "area_id",
-        "key",
-        "year",
-        F.col("cases").alias("state_cases"),
-        "child_cases",
-        F.col("suspects").alias("state_suspects"),
-        "child_suspects",
-        "n_children",
+    own = F.col("_role.own")
+    merged = sent.groupBy(F.col("_role.target").alias("area_id"), "key", "year").agg(
+        F.max(F.when(own, F.col("cases"))).alias("state_cases"),
+        F.sum(F.when(~own, F.col("cases").cast("bigint"))).alias("child_cases"),
+        F.max(F.when(own, F.col("suspects"))).alias("state_suspects"),
+        F.sum(F.when(~own, F.col("suspects").cast("bigint"))).alias("child_suspects"),
+        F.count_if(~own).alias("n_children"),
+        F.max(own).alias("_has_own"),
+    )
+    return merged.where(F.col("_has_own") & (F.col("n_children") > 0)).select(
+        "area_id", "key", "year", "state_cases", "child_cases", "state_suspects", "child_suspects", "n_children"
     )
 
 

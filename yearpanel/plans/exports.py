@@ -8,12 +8,14 @@ under the output folder, so the job still produces its tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearpanel.functions.cells import has_wildcard
+
 from yearpanel.plans.ingest import panel, typed_cases
 from yearpanel.plans.labels import latest_labels_of
-from yearpanel.plans.series import complete_series_of
+from yearpanel.plans.series import EXPORT_FIRST_YEAR, EXPORT_LAST_YEAR
 from yearpanel.schemas import PANEL_COLUMNS
 from yearpanel.sources import jdbc, store
 from yearpanel.sources.snapshots import KEYED, LABELS, SERIES, nest_series
@@ -35,9 +37,22 @@ def jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]] | None:
 
 
 def complete_series_rows(panel_df: DataFrame) -> DataFrame:
-    """All panel rows of the exactly complete series (1993-2021), 29 per series."""
-    kept = complete_series_of(panel_df).select("area_id", "key")
-    return panel_df.join(kept, ["area_id", "key"], "left_semi").select(*PANEL_COLUMNS)
+    """All panel rows of the exactly complete series (1993-2021), 29 per series.
+
+    One window over each series tests its years, so the panel is read once.
+    """
+    w = Window.partitionBy("area_id", "key")
+    n_years = EXPORT_LAST_YEAR - EXPORT_FIRST_YEAR + 1
+    tested = panel_df.where(~has_wildcard("key")).select(
+        *PANEL_COLUMNS,
+        F.min("year").over(w).alias("_first"),
+        F.max("year").over(w).alias("_last"),
+        F.size(F.collect_set("year").over(w)).alias("_years"),
+    )
+    exact = (
+        (F.col("_first") == EXPORT_FIRST_YEAR) & (F.col("_last") == EXPORT_LAST_YEAR) & (F.col("_years") == n_years)
+    )
+    return tested.where(exact).select(*PANEL_COLUMNS)
 
 
 def export_complete_series(spark: SparkSession, data_dir: str, table: str = "complete_series") -> DataFrame:
@@ -76,41 +91,45 @@ def export_complete_series_per_key(spark: SparkSession, data_dir: str) -> DataFr
         .parquet(location)
     )
     keys = rows.select("key").distinct()
-    return spark.read.parquet(location).join(keys, "key", "left_semi").select(*PANEL_COLUMNS)
+    written = store.read_or_empty(spark, location, rows.schema)
+    return written.join(keys, "key", "left_semi").select(*PANEL_COLUMNS)
 
 
 def snapshot_documents(panel_df: DataFrame, labels: DataFrame) -> DataFrame:
     """Keyed snapshot documents per area: one series document and one label document.
 
     A document gathers one area's series, whose size is bounded by the offence
-    catalogue times the years, not by the data volume.
+    catalogue times the years, not by the data volume. Both documents of an
+    area come out of one aggregate, so the panel is computed once.
     """
-    series = nest_series(panel_df, ["area_id", "key"])
+    series = nest_series(panel_df, ["area_id", "key"]).join(labels.select("key", "label"), "key", "left")
     # Missing rates are written as JSON null, as the format has no other mark
     # for them; the strict import then rejects that document.
-    series_docs = series.groupBy("area_id").agg(
+    per_area = series.groupBy("area_id").agg(
         F.to_json(
             F.map_from_entries(F.collect_list(F.struct("key", "series"))), {"ignoreNullFields": "false"}
-        ).alias("body")
-    ).select(
-        (F.col("area_id") * 2).alias("doc_id"),
-        "area_id",
-        F.lit(SERIES).alias("kind"),
-        F.lit(KEYED).alias("layout"),
-        "body",
+        ).alias("_series_body"),
+        F.to_json(
+            F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("key", "label"))))
+        ).alias("_label_body"),
+    )
+    docs = F.array(
+        F.struct(
+            (F.col("area_id") * 2).alias("doc_id"), F.lit(SERIES).alias("kind"), F.col("_series_body").alias("body")
+        ),
+        F.struct(
+            (F.col("area_id") * 2 + 1).alias("doc_id"), F.lit(LABELS).alias("kind"), F.col("_label_body").alias("body")
+        ),
     )
-    area_keys = panel_df.select("area_id", "key").distinct().join(labels, "key").where(F.col("label").isNotNull())
-    label_docs = area_keys.groupBy("area_id").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "label")))).alias("body")
-    ).select(
-        (F.col("area_id") * 2 + 1).alias("doc_id"),
+    written_at = F.current_timestamp().cast("timestamp_ntz").alias("written_at")
+    return per_area.select("area_id", F.explode(docs).alias("_doc")).select(
+        F.col("_doc.doc_id").alias("doc_id"),
         "area_id",
-        F.lit(LABELS).alias("kind"),
+        F.col("_doc.kind").alias("kind"),
         F.lit(KEYED).alias("layout"),
-        "body",
+        written_at,
+        F.col("_doc.body").alias("body"),
     )
-    written_at = F.current_timestamp().cast("timestamp_ntz").alias("written_at")
-    return series_docs.unionByName(label_docs).select("doc_id", "area_id", "kind", "layout", written_at, "body")
 
 
 def export_panel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

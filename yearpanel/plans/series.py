@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearpanel.functions.cells import has_wildcard
 from yearpanel.operators import series as series_ops
 from yearpanel.plans.ingest import panel
 from yearpanel.schemas import BANDS
@@ -42,19 +43,30 @@ def covering_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series left after the export filter, after the trend filter, and in all."""
-    p = panel(spark, data_dir)
-    exact = complete_series_of(p).agg(F.count(F.lit(1)).alias("exact_complete"))
-    covering = covering_series_of(p).agg(F.count(F.lit(1)).alias("covering"))
-    total = p.select("area_id", "key").distinct().agg(F.count(F.lit(1)).alias("all_series"))
-    return (
-        exact.unionByName(covering, allowMissingColumns=True)
-        .unionByName(total, allowMissingColumns=True)
-        .agg(
-            F.max("exact_complete").alias("exact_complete"),
-            F.max("covering").alias("covering"),
-            F.max("all_series").alias("all_series"),
-        )
+    """Series left after the export filter, after the trend filter, and in all.
+
+    One aggregate per series carries both tests, so the panel is computed once.
+    """
+    per_series = panel(spark, data_dir).groupBy("area_id", "key").agg(
+        F.min("year").alias("_first"),
+        F.max("year").alias("_last"),
+        F.count_distinct("year").alias("_years"),
+        F.count_distinct(
+            F.when(F.col("year").between(TREND_FIRST_YEAR, TREND_LAST_YEAR), F.col("year"))
+        ).alias("_trend_years"),
+    )
+    plain = ~has_wildcard("key")
+    exact = (
+        plain
+        & (F.col("_first") == EXPORT_FIRST_YEAR)
+        & (F.col("_last") == EXPORT_LAST_YEAR)
+        & (F.col("_years") == EXPORT_LAST_YEAR - EXPORT_FIRST_YEAR + 1)
+    )
+    covering = plain & (F.col("_trend_years") == TREND_LAST_YEAR - TREND_FIRST_YEAR + 1)
+    return per_series.agg(
+        F.count_if(exact).alias("exact_complete"),
+        F.count_if(covering).alias("covering"),
+        F.count(F.lit(1)).alias("all_series"),
     )
 
 
@@ -70,10 +82,15 @@ def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_series(spark: SparkSession, data_dir: str, key: str = LOOKUP_KEY) -> DataFrame:
     """Suspect counts 2005-2017 of ``key`` in every area where it covers the trend range."""
-    rows = series_ops.lookup_series(panel(spark, data_dir), key)
-    kept = covering_series_of(rows).select("area_id", "key")
-    in_range = series_ops.clip_years(rows, TREND_FIRST_YEAR, TREND_LAST_YEAR)
-    return in_range.join(kept, ["area_id", "key"], "left_semi").select("area_id", "year", "suspects")
+    matching = series_ops.drop_wildcard_keys(series_ops.lookup_series(panel(spark, data_dir), key))
+    rows = series_ops.clip_years(matching, TREND_FIRST_YEAR, TREND_LAST_YEAR)
+    w = Window.partitionBy("area_id", "key")
+    covered = F.size(F.collect_set("year").over(w))
+    return (
+        rows.select("area_id", "year", "suspects", covered.alias("_covered"))
+        .where(F.col("_covered") == TREND_LAST_YEAR - TREND_FIRST_YEAR + 1)
+        .drop("_covered")
+    )
 
 
 def band_sum_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

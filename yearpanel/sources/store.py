@@ -75,11 +75,16 @@ def bucket_of(spark: SparkSession):
     return F.pmod(F.xxhash64("area_id", "key"), F.lit(n)).cast("int")
 
 
+def read_or_empty(spark: SparkSession, location: str, schema) -> DataFrame:
+    """Read a table with a known schema; empty if nothing was written yet."""
+    if not table_exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(location)
+
+
 def read_side_table(spark: SparkSession, location: str, schema) -> DataFrame:
     """Read a side table written by ``upsert_latest``; empty if nothing was written."""
-    if not table_exists(spark, location):
-        return spark.createDataFrame([], schema).drop("bucket")
-    return spark.read.schema(schema).parquet(location).drop("bucket")
+    return read_or_empty(spark, location, schema).drop("bucket")
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest) -> DataFrame:
