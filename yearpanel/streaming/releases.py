@@ -185,15 +185,21 @@ def refresh_curves(spark: SparkSession, data_dir: str, tables: StreamTables, cha
     """
     bucket = store.bucket_of(spark)
     changed = changed.withColumn("bucket", bucket)
-    panel = panel_of(spark, data_dir, tables).join(changed.select(*SERIES_KEYS), SERIES_KEYS, "left_semi")
+    # At most one row per bucket: a bound set by configuration, not by data.
+    touched = F.broadcast(changed.select("bucket").distinct())
+    case_schema, suspect_schema = _side_schemas(spark, data_dir)
+    sides = [
+        store.read_or_empty(spark, location, schema).join(touched, "bucket", "left_semi").drop("bucket")
+        for location, schema in [(tables.cases, case_schema), (tables.suspects, suspect_schema)]
+    ]
+    panel = store.panel_from_sides(*sides).join(changed.select(*SERIES_KEYS), SERIES_KEYS, "left_semi")
     fresh = trend_ops.peak_scaled(panel, "suspects", TREND_FIRST_YEAR, TREND_LAST_YEAR).withColumn("bucket", bucket)
     schema = _curves_schema(spark)
     if store.table_exists(spark, tables.curves):
-        touched = changed.select("bucket").distinct()
         kept = (
             spark.read.schema(schema)
             .parquet(tables.curves)
-            .join(F.broadcast(touched), "bucket", "left_semi")
+            .join(touched, "bucket", "left_semi")
             .join(changed.select(*SERIES_KEYS), SERIES_KEYS, "left_anti")
         )
         merged = kept.unionByName(fresh)
