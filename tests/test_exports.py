@@ -94,3 +94,30 @@ def test_delivery_files_in_both_encodings(spark, tmp_path):
     s = typing_ops.type_suspects(suspect_raw).collect()[0]
     assert (s.key, s.label, s.suspects) == ("010000", "Verdächtige – made up", 1000)
     assert [s[b] for b in BANDS] == list(range(15))
+
+
+def test_series_lines_round_trip(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    p = ingest.panel(spark, data_dir).where(F.col("clearance_rate").isNotNull()).where(F.col("area_id") == 1)
+    path = str(tmp_path / "series_lines")
+    snapshots.write_series_lines(p.drop("area_id"), path)
+    back = snapshots.read_series_lines(spark, path)
+    expected = p.drop("area_id")
+    assert normalized(back.collect()) == normalized(expected.select(*back.columns).collect())
+
+
+def test_series_lines_reject_missing_fields(spark, tmp_path):
+    # A made-up line whose observation lacks the suspect total.
+    path = tmp_path / "broken.json"
+    path.write_text('{"key": "100000", "series": [{"year": 2005, "cases": 1}]}\n', encoding="utf-8")
+    with pytest.raises(Exception):
+        snapshots.read_series_lines(spark, str(path)).collect()
+
+
+def test_nest_and_flatten_are_inverse(spark, data_root):
+    p = ingest.panel(spark, os.path.join(data_root, "odd"))
+    nested = snapshots.nest_series(p, ["area_id", "key"])
+    flat = snapshots.flatten_series(nested, ["area_id", "key"])
+    assert normalized(flat.select(*PANEL_COLUMNS).collect()) == normalized(p.collect())
+    years = nested.select(F.col("series.year").alias("y")).collect()
+    assert all(r.y == sorted(r.y) for r in years)

@@ -83,6 +83,15 @@ def join_loss(latest_case_rows: DataFrame, latest_suspect_rows: DataFrame) -> Da
     )
 
 
+def sort_panel(df: DataFrame, by: str = "both") -> DataFrame:
+    """Sort by key (code point order), by year, or by both; area breaks ties.
+
+    A global sort is a range shuffle: use it for final output only.
+    """
+    columns = {"key": ["key", "area_id"], "year": ["year", "area_id"], "both": ["key", "year", "area_id"]}[by]
+    return df.orderBy(*columns)
+
+
 def preview(panel: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` rows in key, year and area order (a top-k, not a full sort)."""
     return panel.orderBy("key", "year", "area_id").limit(n)

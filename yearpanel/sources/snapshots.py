@@ -229,6 +229,13 @@ def nest_series(panel: DataFrame, group_keys: list[str]) -> DataFrame:
     ).select(*group_keys, F.col("_sorted._o").alias("series"))
 
 
+def flatten_series(nested: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Turn per-series observation lists back into flat panel rows (undoes ``nest_series``)."""
+    return nested.select(*group_keys, F.explode("series").alias("_o")).select(
+        *group_keys, *[F.col(f"_o.{name}").alias(column) for name, column in OBSERVATION_FIELDS]
+    )
+
+
 def write_series_lines(panel: DataFrame, path: str) -> None:
     """Write series snapshots in the ``lines`` layout: one ``{"key", "series"}`` per line.
 
