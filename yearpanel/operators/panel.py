@@ -66,10 +66,15 @@ def current_panel(typed_cases: DataFrame, typed_suspects: DataFrame) -> DataFram
 
 
 def common_keys(typed_cases: DataFrame, typed_suspects: DataFrame) -> DataFrame:
-    """(area_id, key) pairs with at least one valid row on each side, any year."""
-    a = typed_cases.select(*SERIES_KEYS)
-    b = typed_suspects.select(*SERIES_KEYS)
-    return a.intersect(b)
+    """(area_id, key) pairs with at least one valid row on each side, any year.
+
+    Both sides are made distinct first (partial aggregation collapses repeats
+    map-side), so even a series delivered very many times costs one row per
+    task in the join.
+    """
+    a = typed_cases.select(*SERIES_KEYS).distinct()
+    b = typed_suspects.select(*SERIES_KEYS).distinct()
+    return a.join(b, SERIES_KEYS, "left_semi")
 
 
 def join_loss(latest_case_rows: DataFrame, latest_suspect_rows: DataFrame) -> DataFrame:

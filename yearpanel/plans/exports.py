@@ -82,8 +82,12 @@ def export_complete_series_per_key(spark: SparkSession, data_dir: str) -> DataFr
         jdbc.write_table_per_key(written, url, properties)
         return written
     location = store.table_location(spark, "complete_series_by_key")
+    # Range partitioning keeps small keys together and splits a key with very
+    # many series (the all-offences key) over several tasks and files. Its
+    # sampling pass reads the checkpoint instead of recomputing the panel.
+    rows = rows.checkpoint(eager=True)
     (
-        rows.repartition("key")
+        rows.repartitionByRange("key", "area_id", "year")
         .sortWithinPartitions("key", "area_id", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -20,6 +20,8 @@ from yearpanel.schemas import CASE_MEASURES, PANEL_COLUMNS, SUSPECT_MEASURES
 TABLES_DIR_CONF = "spark.yearpanel.tablesDir"
 BUCKETS_CONF = "spark.yearpanel.panelBuckets"
 DEFAULT_BUCKETS = 16
+SPLITS_CONF = "spark.yearpanel.bucketSplits"
+DEFAULT_SPLITS = 4
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -97,8 +99,9 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest
     lost executor recompute from the checkpoint. Applying the same updates twice
     gives the same table.
 
-    Each bucket is written by one task, so ``spark.yearpanel.panelBuckets``
-    should grow with the table (about one bucket per GB of a side table).
+    Each bucket is written by ``spark.yearpanel.bucketSplits`` tasks (salted
+    by cell), so a bucket that holds far more rows than the others is still
+    split over several tasks and files.
     """
     incoming = updates.withColumn("bucket", bucket_of(spark))
     schema = incoming.schema
@@ -110,14 +113,26 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest
         merged = latest(existing.unionByName(incoming)).checkpoint(eager=True)
     else:
         merged = latest(incoming)
+    write_buckets(merged, location)
+    return read_side_table(spark, location, schema)
+
+
+def write_buckets(df: DataFrame, location: str) -> None:
+    """Replace the buckets present in ``df`` at ``location``; other buckets stay.
+
+    Rows are shuffled on (bucket, salt), the salt a hash of the cell, so each
+    bucket folder gets a few files written by different tasks.
+    """
+    spark = df.sparkSession
+    splits = int(spark.conf.get(SPLITS_CONF, str(DEFAULT_SPLITS)))
+    salt = F.pmod(F.xxhash64(*[c for c in ("area_id", "key", "year") if c in df.columns]), F.lit(splits))
     (
-        merged.repartition("bucket")
+        df.repartition(F.col("bucket"), salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(location)
     )
-    return read_side_table(spark, location, schema)
 
 
 def panel_from_sides(cases: DataFrame, suspects: DataFrame) -> DataFrame:

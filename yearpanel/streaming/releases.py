@@ -206,13 +206,7 @@ def refresh_curves(spark: SparkSession, data_dir: str, tables: StreamTables, cha
     else:
         merged = fresh
     merged = merged.select(*schema.fieldNames()).checkpoint(eager=True)
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(tables.curves)
-    )
+    store.write_buckets(merged, tables.curves)
 
 
 def stream_trend_curves(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
