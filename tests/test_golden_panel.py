@@ -129,3 +129,23 @@ def test_quarantine_names_first_bad_column(spark):
     cells = typing_ops.invalid_cells(case_frame(spark, rows), suspect_frame(spark, suspect_rows))
     assert cells.where(F.col("source") == "cases").count() == 6
     assert {r.column for r in cells.where(F.col("source") == "suspects").collect()} == {"key", "suspects"}
+
+
+def test_upsert_is_idempotent_and_latest_wins(spark, tmp_path):
+    from yearpanel.sources import store
+
+    location = str(tmp_path / "panel")
+    first = [case_row("100000", 2005, 10, released=release(2006)), case_row("200000", 2005, 1)]
+    later = [case_row("100000", 2005, 12, released=release(2009)), case_row("100000", 2005, 11, released=release(2007))]
+    suspects = [suspect_row("100000", 2005, 3), suspect_row("200000", 2005, 4)]
+    s = typing_ops.type_suspects(suspect_frame(spark, suspects))
+    store.upsert_panel(spark, typing_ops.type_cases(case_frame(spark, first)), s, location)
+    once = store.upsert_panel(spark, typing_ops.type_cases(case_frame(spark, later)), s, location).collect()
+    twice = store.upsert_panel(spark, typing_ops.type_cases(case_frame(spark, later)), s, location).collect()
+    got = sorted((r.key, r.cases, r.suspects) for r in once)
+    assert got == [("100000", 12, 3), ("200000", 1, 4)]
+    assert sorted((r.key, r.cases, r.suspects) for r in twice) == got
+    # An older release arriving late does not replace a newer one.
+    stale = [case_row("100000", 2005, 99, released=release(2006, 2))]
+    after = store.upsert_panel(spark, typing_ops.type_cases(case_frame(spark, stale)), s, location).collect()
+    assert sorted((r.key, r.cases, r.suspects) for r in after) == got
