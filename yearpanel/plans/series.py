@@ -46,14 +46,14 @@ def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series left after the export filter, after the trend filter, and in all.
 
     One aggregate per series carries both tests, so the panel is computed once.
+    The panel holds one row per (area, key, year), so plain counts are year
+    counts and no distinct aggregation (with its row expansion) is needed.
     """
     per_series = panel(spark, data_dir).groupBy("area_id", "key").agg(
         F.min("year").alias("_first"),
         F.max("year").alias("_last"),
-        F.count_distinct("year").alias("_years"),
-        F.count_distinct(
-            F.when(F.col("year").between(TREND_FIRST_YEAR, TREND_LAST_YEAR), F.col("year"))
-        ).alias("_trend_years"),
+        F.count(F.lit(1)).alias("_years"),
+        F.count_if(F.col("year").between(TREND_FIRST_YEAR, TREND_LAST_YEAR)).alias("_trend_years"),
     )
     plain = ~has_wildcard("key")
     exact = (
