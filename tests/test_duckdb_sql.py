@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.compare import duckdb_rows, normalized
-from yearpanel.plans import areas, exports, ingest, labels, reference_sql, releases, series, summary, trends
+from yearpanel.plans import areas, exports, ingest, labels, duckdb_sql, releases, series, summary, trends
 
 MODULES = [ingest, summary, releases, labels, series, trends, areas, exports]
 
@@ -21,10 +21,10 @@ def job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", duckdb_sql.names())
 def test_matches_duckdb(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
-    expected = normalized(duckdb_rows(data_dir, reference_sql.statement(name)))
+    expected = normalized(duckdb_rows(data_dir, duckdb_sql.statement(name)))
     df = job(name)(spark, data_dir)
     got = normalized(df.collect())
     assert len(got) == len(expected)
@@ -32,5 +32,5 @@ def test_matches_duckdb(spark, data_root, folder, name):
 
 
 def test_every_sql_file_has_a_job():
-    for name in reference_sql.names():
+    for name in duckdb_sql.names():
         assert callable(job(name))
