@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.compare import duckdb_rows, normalized
-from yearpanel.plans import areas, exports, ingest, labels, duckdb_sql, releases, series, summary, trends
+from yearpanel.plans import areas, duckdb_sql, exports, ingest, labels, releases, series, summary, trends
 
 MODULES = [ingest, summary, releases, labels, series, trends, areas, exports]
 
