@@ -114,3 +114,50 @@ def test_trend_from_snapshot_peaks_at_one(spark, data_root):
             peaks[(r.doc_id, r.key)] = max(peaks.get((r.doc_id, r.key), 0.0), r.value)
     assert all(abs(v - 1.0) < 1e-12 for v in peaks.values())
     assert sorted(r.year for r in rows if r.is_mean) == list(range(2005, 2018))
+
+
+def _brute_snapshot_curves(series_rows):
+    """Peak-scaled curves over (doc_id, key) series in plain Python."""
+    by_series = {}
+    for row in series_rows:
+        doc_id, key, year, suspects = row[0], row[2], row[3], row[7]
+        if "*" in key or not 2005 <= year <= 2017:
+            continue
+        by_series.setdefault((doc_id, key), []).append((year, suspects))
+    out = []
+    for (doc_id, key), points in by_series.items():
+        if len({y for y, _ in points}) != 13:
+            continue
+        peak = max(s for _, s in points)
+        out += [(doc_id, key, y, None if peak == 0 else s / peak, False) for y, s in points]
+    means = []
+    for year in range(2005, 2018):
+        values = [v for _, _, y, v, _ in out if y == year and v is not None]
+        means.append((None, "averages", year, sum(values) / len(values) if values else None, True))
+    return out + means
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_trend_from_snapshot_matches_plain_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    series_rows, _ = _plain_reading(data_dir)
+    expected = _brute_snapshot_curves(series_rows)
+    got = snapshot_jobs.trend_curves_from_snapshot(spark, data_dir).collect()
+    assert normalized(got) == normalized(expected)
+
+
+def test_label_changes_match_plain_python(spark, data_root):
+    from tests.compare import duckdb_rows
+    from yearpanel.plans import duckdb_sql
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    _, label_rows = _plain_reading(data_dir)
+    current = dict(duckdb_rows(data_dir, duckdb_sql.statement("latest_labels")))
+    expected = [
+        (doc_id, key, label, current[key])
+        for doc_id, _, key, label in label_rows
+        if key in current and label != current[key]
+    ]
+    got = snapshot_jobs.snapshot_label_changes(spark, data_dir).collect()
+    assert normalized(got) == normalized(expected)
+    assert expected
