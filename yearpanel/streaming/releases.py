@@ -10,7 +10,9 @@ what has been processed. Every micro-batch is applied with ``foreachBatch``:
 
 Both steps are idempotent, so a batch that is replayed after a stop or a lost
 executor leaves the same tables, and rows may arrive in any order: a late or
-revised row replaces a cell only if its release is later.
+revised row replaces a cell only if its release is later. The current state
+lives in the side tables rather than in streaming state, so no watermark is
+needed and rows for any past year are accepted however late they come.
 """
 
 from __future__ import annotations
@@ -25,11 +27,11 @@ from pyspark.sql import functions as F
 from yearpanel.operators import trends as trend_ops
 from yearpanel.operators.panel import SERIES_KEYS, latest_cases, latest_suspects
 from yearpanel.operators.typing import quarantine_rows, type_cases, type_suspects
+from yearpanel.plans.series import TREND_FIRST_YEAR, TREND_LAST_YEAR
 from yearpanel.sources import store
 from yearpanel.sources.tables import bind_case_rows, bind_suspect_rows, table_path
 
 CASES, SUSPECTS = "cases", "suspects"
-TREND_FIRST_YEAR, TREND_LAST_YEAR = 2005, 2017
 
 
 @dataclass(frozen=True)
