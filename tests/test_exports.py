@@ -28,14 +28,24 @@ def test_rerun_with_less_data_replaces_the_table(spark, data_root):
     assert [r[0] for r in per_series] in ([29], [])
 
 
-def test_per_key_tables(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    written = exports.export_complete_series_per_key(spark, data_dir)
-    expected = exports.complete_series_rows(ingest.panel(spark, data_dir))
-    assert normalized(written.collect()) == normalized(expected.collect())
-    location = store.table_location(spark, "complete_series_by_key")
-    folders = {name for name in os.listdir(location) if name.startswith("key=")}
-    assert folders == {f"key={r.key}" for r in expected.select("key").distinct().collect()}
+def test_per_key_tables(spark, data_root, tmp_path):
+    previous = spark.conf.get(store.TABLES_DIR_CONF)
+    spark.conf.set(store.TABLES_DIR_CONF, str(tmp_path))
+    try:
+        data_dir = os.path.join(data_root, "sf0.01")
+        written = exports.export_complete_series_per_key(spark, data_dir)
+        expected = exports.complete_series_rows(ingest.panel(spark, data_dir))
+        assert normalized(written.collect()) == normalized(expected.collect())
+        location = store.table_location(spark, "complete_series_by_key")
+        folders = {name for name in os.listdir(location) if name.startswith("key=")}
+        assert folders == {f"key={r.key}" for r in expected.select("key").distinct().collect()}
+        # A rerun on other data replaces its own keys and leaves the others alone.
+        small = os.path.join(data_root, "sf0.001")
+        exports.export_complete_series_per_key(spark, small)
+        after = {name for name in os.listdir(location) if name.startswith("key=")}
+        assert folders <= after
+    finally:
+        spark.conf.set(store.TABLES_DIR_CONF, previous)
 
 
 @pytest.mark.parametrize("key,ok", [("100000", True), ("------", True), ("1**05", True), ("a`b", False), ("x;drop", False)])
