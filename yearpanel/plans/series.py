@@ -70,6 +70,36 @@ def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def series_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per series: its span, years present and missing inside the span,
+    and whether it passes the export filter (exact years) and the trend filter
+    (covering years). A single aggregate per series over the panel.
+    """
+    per_series = panel(spark, data_dir).groupBy("area_id", "key").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("n_years"),
+        F.count_if(F.col("year").between(TREND_FIRST_YEAR, TREND_LAST_YEAR)).alias("_trend_years"),
+    )
+    plain = ~has_wildcard("key")
+    span = F.col("last_year") - F.col("first_year") + 1
+    return per_series.select(
+        "area_id",
+        "key",
+        "first_year",
+        "last_year",
+        F.col("n_years").cast("int").alias("n_years"),
+        (span - F.col("n_years")).cast("int").alias("n_missing"),
+        (
+            plain
+            & (F.col("first_year") == EXPORT_FIRST_YEAR)
+            & (F.col("last_year") == EXPORT_LAST_YEAR)
+            & (F.col("n_years") == EXPORT_LAST_YEAR - EXPORT_FIRST_YEAR + 1)
+        ).alias("exact_export_years"),
+        (plain & (F.col("_trend_years") == TREND_LAST_YEAR - TREND_FIRST_YEAR + 1)).alias("covers_trend_years"),
+    )
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years missing strictly inside each series' span."""
     return series_ops.series_gaps(panel(spark, data_dir))
