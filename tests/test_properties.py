@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -109,3 +110,33 @@ def test_shape_clusters_label_every_curve_once(spark, data_root):
             assert r.shape == -1 and r.distance is None
         else:
             assert 0 <= r.shape < 3 and r.distance >= 0
+
+
+def test_curve_shapes_recover_planted_shapes(spark):
+    # Made-up curves: three clear shapes (rising, falling, peaked) with noise.
+    rnd = random.Random(3)
+    years = [f"y{y}" for y in range(13)]
+    shapes = [
+        [i / 12 for i in range(13)],
+        [1 - i / 12 for i in range(13)],
+        [1 - abs(i - 6) / 6 for i in range(13)],
+    ]
+    rows = []
+    for n in range(300):
+        truth = n % 3
+        values = [min(1.0, max(0.0, v + rnd.uniform(-0.05, 0.05))) for v in shapes[truth]]
+        rows.append((n, str(truth), *values))
+    rows.append((999, "flat", *([None] * 13)))
+    schema = "area_id bigint, key string, " + ", ".join(f"{y} double" for y in years)
+    wide = spark.createDataFrame(rows, schema)
+    got = trend_ops.curve_shapes(wide, ["area_id", "key"], years, k=3).collect()
+    assert len(got) == 301
+    by_truth = defaultdict(set)
+    for r in got:
+        if r.key == "flat":
+            assert r.shape == -1
+        else:
+            by_truth[r.key].add(r.shape)
+    # Every planted shape maps to exactly one cluster, and clusters differ.
+    assert all(len(s) == 1 for s in by_truth.values())
+    assert len({next(iter(s)) for s in by_truth.values()}) == 3

@@ -187,3 +187,43 @@ def curve_slopes(curves: DataFrame) -> DataFrame:
         F.regr_slope(F.col("value"), F.col("year").cast("double")).alias("slope"),
         F.count("value").cast("int").alias("n_points"),
     )
+
+
+def curve_shapes(wide: DataFrame, keys: list[str], value_columns: list[str], k: int, seed: int = 7) -> DataFrame:
+    """Assign each curve (one row, one column per year) to one of ``k`` shapes.
+
+    Spark ML's k-means runs on the executors over the defined curves; curves
+    whose first value is undefined (all-zero series) get shape -1 and no
+    distance. Only the ``k`` centres reach the driver.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    spark = wide.sparkSession
+    defined = F.col(value_columns[0]).isNotNull()
+    vectors = wide.select(
+        *keys, defined.alias("_defined"), *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in value_columns]
+    )
+    # k-means passes over the vectors once per iteration, so keep them cached.
+    features = VectorAssembler(inputCols=value_columns, outputCol="features").transform(vectors).persist()
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_nearest").fit(
+        features.where(F.col("_defined"))
+    )
+    # One row per shape (k rows).
+    centres = spark.createDataFrame(
+        [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
+        "_nearest int, centre array<double>",
+    )
+    assigned = model.transform(features).select(
+        *keys, "_defined", "_nearest", vector_to_array("features").alias("_v")
+    )
+    with_centre = assigned.join(F.broadcast(centres), "_nearest")
+    distance = F.sqrt(
+        F.aggregate(F.zip_with("_v", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    )
+    return with_centre.select(
+        *keys,
+        F.when(F.col("_defined"), F.col("_nearest")).otherwise(F.lit(-1)).alias("shape"),
+        F.when(F.col("_defined"), distance).alias("distance"),
+    )

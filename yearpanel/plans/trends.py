@@ -143,42 +143,5 @@ def curve_shape_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: i
     get shape -1. Output: the series, its shape and its distance to the shape's
     centre.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    years = [f"y{y}" for y in range(LO, HI + 1)]
     wide = trend_ops.wide_curves(suspect_curves(spark, data_dir), LO, HI, ["area_id", "key"])
-    defined = F.col(years[0]).isNotNull()
-    # Undefined curves (all-zero series) enter as zero vectors; they are not
-    # used to fit the shapes and are labelled -1 afterwards.
-    vectors = wide.select(
-        "area_id", "key", defined.alias("_defined"), *[F.coalesce(F.col(y), F.lit(0.0)).alias(y) for y in years]
-    )
-    # k-means passes over the vectors once per iteration, so keep them cached.
-    features = VectorAssembler(inputCols=years, outputCol="features").transform(vectors).persist()
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_nearest").fit(
-        features.where(F.col("_defined"))
-    )
-    # One row per shape (k rows).
-    centres = spark.createDataFrame(
-        [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
-        "_nearest int, centre array<double>",
-    )
-    assigned = model.transform(features).select(
-        "area_id", "key", "_defined", "_nearest", vector_to_array("features").alias("_v")
-    )
-    with_centre = assigned.join(F.broadcast(centres), "_nearest")
-    distance = F.sqrt(
-        F.aggregate(
-            F.zip_with("_v", "centre", lambda a, b: (a - b) * (a - b)),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        )
-    )
-    return with_centre.select(
-        "area_id",
-        "key",
-        F.when(F.col("_defined"), F.col("_nearest")).otherwise(F.lit(-1)).alias("shape"),
-        F.when(F.col("_defined"), distance).alias("distance"),
-    )
+    return trend_ops.curve_shapes(wide, ["area_id", "key"], [f"y{y}" for y in range(LO, HI + 1)], k, seed)
