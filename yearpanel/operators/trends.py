@@ -5,8 +5,9 @@ inside the year range, so every defined curve peaks at exactly 1.0. The mean
 curve averages the defined values of all curves per year.
 
 Plan shape: one shuffle on the series, where a single window computes the year
-coverage and the peak together; the mean is a partial-then-final aggregate on
-the year, whose shuffle carries one small row per task and year.
+coverage and the peak together; then one grouping-sets aggregate emits the
+curve rows and the yearly means together, the per-year sums being combined
+map-side, so the plan behind the curves runs once.
 """
 
 from __future__ import annotations
