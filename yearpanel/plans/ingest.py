@@ -1,7 +1,9 @@
 """Ingest jobs: typing, validation, quarantine and the yearly panel.
 
-Every job takes a Spark session and the folder that holds the delivery tables
-and returns a lazy DataFrame; nothing runs until the caller acts on it.
+Every job takes a Spark session and the folder that holds the delivery tables.
+Jobs that publish a table (``quarantine_bad_rows``, ``build_panel``,
+``current_panel``) write it when called and return what they wrote; the others
+return lazy plans that run when the caller acts on them.
 """
 
 from __future__ import annotations
