@@ -149,3 +149,31 @@ def test_upsert_is_idempotent_and_latest_wins(spark, tmp_path):
     stale = [case_row("100000", 2005, 99, released=release(2006, 2))]
     after = store.upsert_panel(spark, typing_ops.type_cases(case_frame(spark, stale)), s, location).collect()
     assert sorted((r.key, r.cases, r.suspects) for r in after) == got
+
+
+def test_late_rows_boundary_and_revisions(spark, tmp_path):
+    import datetime as dt
+
+    from yearpanel.plans import releases
+
+    cases = [
+        # First published at the very end of the following year: on time.
+        case_row("100000", 2005, 1, released=dt.datetime(2006, 12, 31, 23, 59, 59, 999999)),
+        # First published at the first moment of the year after: late, 0 days.
+        case_row("200000", 2005, 1, released=dt.datetime(2007, 1, 1, 0, 0, 0)),
+        # Late by ten and a half days, then revised twice (one identical repeat).
+        case_row("300000", 2005, 5, released=dt.datetime(2007, 1, 11, 12, 0, 0)),
+        case_row("300000", 2005, 6, released=dt.datetime(2008, 3, 1)),
+        case_row("300000", 2005, 6, released=dt.datetime(2008, 3, 1)),
+        case_row("300000", 2005, 7, released=dt.datetime(2009, 3, 1)),
+    ]
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    case_frame(spark, cases).write.parquet(str(folder / "case_rows.parquet"))
+    suspect_frame(spark, [suspect_row("100000", 2005, 1)]).write.parquet(str(folder / "suspect_rows.parquet"))
+    late = sorted((r.key, r.delay_days) for r in releases.late_rows(spark, str(folder)).where("source = 'cases'").collect())
+    assert late == [("200000", 0), ("300000", 10)]
+    revisions = sorted(
+        (r.key, r.total_before, r.total_after) for r in releases.revision_log(spark, str(folder)).collect()
+    )
+    assert revisions == [("300000", 5, 6), ("300000", 6, 7)]
