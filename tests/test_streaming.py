@@ -67,3 +67,18 @@ def test_curve_stream_matches_batch(spark, delivered):
     got = streams.stream_trend_curves(spark, data_dir, max_files_per_trigger=1).collect()
     expected = trends.trend_curves(spark, data_dir).collect()
     assert normalized(got) == normalized(expected)
+
+
+def test_long_running_stream_picks_up_new_files(spark, delivered):
+    data_dir, deliver = delivered
+    deliver(1)
+    query = streams.start_ingest_stream(spark, data_dir, interval="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    tables = streams.stream_tables(spark, data_dir, "stream_panel")
+    got = streams.panel_of(spark, data_dir, tables).collect()
+    assert normalized(got) == normalized(ingest.panel(spark, data_dir).collect())

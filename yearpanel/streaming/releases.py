@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from yearpanel.operators import trends as trend_ops
 from yearpanel.operators.panel import SERIES_KEYS, latest_cases, latest_suspects
@@ -147,15 +148,42 @@ def panel_of(spark: SparkSession, data_dir: str, tables: StreamTables) -> DataFr
     )
 
 
-def _run(spark: SparkSession, data_dir: str, tables: StreamTables, on_batch, max_files_per_trigger: int | None):
-    query = (
+def _start(
+    spark: SparkSession,
+    data_dir: str,
+    tables: StreamTables,
+    on_batch,
+    max_files_per_trigger: int | None,
+    interval: str | None,
+) -> StreamingQuery:
+    writer = (
         release_stream(spark, data_dir, max_files_per_trigger)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", tables.checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _run(spark: SparkSession, data_dir: str, tables: StreamTables, on_batch, max_files_per_trigger: int | None):
+    _start(spark, data_dir, tables, on_batch, max_files_per_trigger, None).awaitTermination()
+
+
+def start_ingest_stream(
+    spark: SparkSession, data_dir: str, interval: str = "1 minute", max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Start the ingest stream as a long-running query checking for new files every ``interval``.
+
+    Same batches, tables and checkpoint as ``stream_ingest_releases``; the
+    caller stops it with ``query.stop()`` and reads the panel with
+    ``panel_of``.
+    """
+    tables = stream_tables(spark, data_dir, "stream_panel")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, batch, batch_id, tables)
+
+    return _start(spark, data_dir, tables, on_batch, max_files_per_trigger, interval)
 
 
 def stream_ingest_releases(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
