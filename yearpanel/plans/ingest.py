@@ -56,9 +56,15 @@ def joined_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine invalid rows, then write the raw-joined panel, replacing earlier output."""
-    quarantine_bad_rows(spark, data_dir)
-    return store.overwrite_table(joined_panel(spark, data_dir), store.table_location(spark, "joined_panel"))
+    """Quarantine invalid rows and write the raw-joined panel, replacing earlier output.
+
+    The two writes are independent and run side by side.
+    """
+    _, joined = store.run_together(
+        lambda: quarantine_bad_rows(spark, data_dir),
+        lambda: store.overwrite_table(joined_panel(spark, data_dir), store.table_location(spark, "joined_panel")),
+    )
+    return joined
 
 
 def panel(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -83,13 +89,16 @@ def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     is their one-to-one join. Rerunning with more deliveries only replaces the
     cells that received a later release.
     """
-    quarantine_bad_rows(spark, data_dir)
-    return store.upsert_panel(
-        spark,
-        typed_cases(spark, data_dir),
-        typed_suspects(spark, data_dir),
-        store.table_location(spark, "panel", scope=data_dir),
+    _, current = store.run_together(
+        lambda: quarantine_bad_rows(spark, data_dir),
+        lambda: store.upsert_panel(
+            spark,
+            typed_cases(spark, data_dir),
+            typed_suspects(spark, data_dir),
+            store.table_location(spark, "panel", scope=data_dir),
+        ),
     )
+    return current
 
 
 def panel_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

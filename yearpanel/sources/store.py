@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,8 +143,20 @@ def panel_from_sides(cases: DataFrame, suspects: DataFrame) -> DataFrame:
     return c.join(s, CELL_KEYS, "inner").select(*PANEL_COLUMNS)
 
 
+def run_together(*jobs):
+    """Run independent Spark jobs from parallel threads and return their results.
+
+    Spark schedules the jobs side by side, so small jobs do not leave cores
+    idle while they wait for each other.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def upsert_panel(spark: SparkSession, typed_cases: DataFrame, typed_suspects: DataFrame, location: str) -> DataFrame:
     """Upsert both typed sides into the panel tables at ``location``; return the panel."""
-    cases = upsert_latest(spark, typed_cases, os.path.join(location, "cases"), latest_cases)
-    suspects = upsert_latest(spark, typed_suspects, os.path.join(location, "suspects"), latest_suspects)
+    cases, suspects = run_together(
+        lambda: upsert_latest(spark, typed_cases, os.path.join(location, "cases"), latest_cases),
+        lambda: upsert_latest(spark, typed_suspects, os.path.join(location, "suspects"), latest_suspects),
+    )
     return panel_from_sides(cases, suspects)
