@@ -105,3 +105,39 @@ def test_parse_count_stays_in_generated_code(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def _python_count(text):
+    """The count rule in plain Python: drop commas, trim spaces, signed digits, 32 bits."""
+    if text is None:
+        return None
+    cleaned = text.replace(",", "").strip(" ")
+    body = cleaned[1:] if cleaned[:1] in ("+", "-") else cleaned
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    value = int(cleaned)
+    return value if -(2**31) <= value <= 2**31 - 1 else None
+
+
+def _python_repair(key):
+    """The key repair rule in plain Python."""
+    if len(key) < 6:
+        body = key[1:] if key.startswith("-") else key
+        if not body or not all("0" <= ch <= "9" for ch in body):
+            return None
+        value = int(key)
+        return f"-{abs(value):05d}" if value < 0 else f"{value:06d}"
+    return key.replace(".00E+", "**")
+
+
+def test_count_and_key_rules_match_plain_python(spark):
+    import random
+
+    rnd = random.Random(11)
+    pieces = list("0123456789,, +-.\tx") + ["E+", ".00E+", "\u0663", "\u2013", "2147483648", "007"]
+    values = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 10))) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    got = [(r.v, r.k) for r in df.select(parse_count("c").alias("v"), repair_key("c").alias("k")).collect()]
+    expected = [(_python_count(v), _python_repair(v)) for v in values]
+    assert got == expected
+    assert sum(1 for v, _ in expected if v is not None) > 100
