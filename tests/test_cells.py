@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yearpanel.functions.cells import decode_cp1252, is_count, parse_count, parse_rate, repair_key
 
+# Made-up cells for the test, including deliberately malformed ones.
 COUNT_CASES = [
     ("1,071,454", 1071454),
     (" 7", 7),

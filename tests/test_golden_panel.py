@@ -16,6 +16,7 @@ from yearpanel.operators import typing as typing_ops
 
 
 def golden_raw(spark):
+    # Made-up deliveries for the test.
     cases = []
     suspects = []
     for y in range(2004, 2008):
@@ -113,6 +114,7 @@ def test_latest_release_wins_and_invalid_rows_are_ignored(spark):
 
 
 def test_quarantine_names_first_bad_column(spark):
+    # Made-up rows for the test, broken on purpose.
     rows = [
         case_row("100000", "x", "1.5", rate="1,5"),
         case_row("Quelle: made-up note line", None, None, label=None, attempts=None, rate=None),

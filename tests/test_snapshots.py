@@ -27,6 +27,7 @@ def keyed(members):
     return json.dumps(members)
 
 
+# Made-up documents for the test; many are broken on purpose.
 GOOD_SERIES = keyed({"100000": [observation(2005), observation(2006)], "------": []})
 
 
