@@ -102,7 +102,9 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest
 
     Each bucket is written by ``spark.yearpanel.bucketSplits`` tasks (salted
     by cell), so a bucket that holds far more rows than the others is still
-    split over several tasks and files.
+    split over several tasks and files. The bucket count is part of the
+    table's layout: keep ``spark.yearpanel.panelBuckets`` fixed for a table,
+    or rebuild the table when changing it.
     """
     incoming = updates.withColumn("bucket", bucket_of(spark))
     schema = incoming.schema
