@@ -179,3 +179,17 @@ def test_late_rows_boundary_and_revisions(spark, tmp_path):
         (r.key, r.total_before, r.total_after) for r in releases.revision_log(spark, str(folder)).collect()
     )
     assert revisions == [("300000", 5, 6), ("300000", 6, 7)]
+
+
+def test_bucket_count_change_is_refused(spark, tmp_path):
+    from yearpanel.sources import store
+
+    location = str(tmp_path / "side")
+    typed = typing_ops.type_cases(case_frame(spark, [case_row(f"{k:06d}", 2005, 1) for k in range(40)]))
+    store.upsert_latest(spark, typed, location, panel_ops.latest_cases)
+    spark.conf.set(store.BUCKETS_CONF, "2")
+    try:
+        with pytest.raises(ValueError):
+            store.upsert_latest(spark, typed, location, panel_ops.latest_cases)
+    finally:
+        spark.conf.unset(store.BUCKETS_CONF)

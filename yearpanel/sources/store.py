@@ -72,10 +72,30 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
+def _bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+
+
+def check_bucket_layout(spark: SparkSession, location: str) -> None:
+    """Fail if the table at ``location`` was written with more buckets than configured.
+
+    Only the bucket folder names are listed (at most the bucket count), so the
+    check costs one directory listing.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    n = _bucket_count(spark)
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("bucket="):
+            if int(name.split("=", 1)[1]) >= n:
+                raise ValueError(f"{location} was written with more than {n} buckets; keep {BUCKETS_CONF} fixed")
+
+
 def bucket_of(spark: SparkSession):
     """Hash bucket of a series (area_id, key) among the configured bucket count."""
-    n = int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
-    return F.pmod(F.xxhash64("area_id", "key"), F.lit(n)).cast("int")
+    return F.pmod(F.xxhash64("area_id", "key"), F.lit(_bucket_count(spark))).cast("int")
 
 
 def read_or_empty(spark: SparkSession, location: str, schema) -> DataFrame:
@@ -109,6 +129,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest
     incoming = updates.withColumn("bucket", bucket_of(spark))
     schema = incoming.schema
     if table_exists(spark, location):
+        check_bucket_layout(spark, location)
         touched = incoming.select("bucket").distinct()
         # At most one row per bucket: a bound set by configuration, not by data.
         existing = spark.read.schema(schema).parquet(location).join(F.broadcast(touched), "bucket", "left_semi")
