@@ -77,3 +77,11 @@ def test_flagship_shuffles(spark, small_dir):
 def test_python_only_where_needed(spark, small_dir):
     plan = physical_plan(labels.label_conflicts(spark, small_dir))
     assert "ArrowEvalPython" in plan
+
+
+def test_trend_years_are_clipped_before_the_release_shuffle(spark, small_dir):
+    plan = physical_plan(trends.trend_curves(spark, small_dir)).splitlines()
+    release_shuffle = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(area_id" in line and "year" in line)
+    clip = [i for i, line in enumerate(plan) if "Filter" in line and "2005" in line and "2017" in line]
+    # Children print below their parents: a clip under the shuffle runs before it.
+    assert any(i > release_shuffle for i in clip)
