@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearpanel.llm.encoding import default_tokenizer
+from yearpanel.llm.near_duplicates import Likeness, near_duplicates
 from yearpanel.llm.packing import Capacity, pack_documents
 from yearpanel.llm.shared import new_folder, shared_root
 from yearpanel.llm.token_counts import cache_location, count_tokens
@@ -47,3 +48,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         cache_location(shared_root(spark), data_dir),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of 4-word shingles are at least 80 percent alike."""
+    return near_duplicates(_table(spark, data_dir, "documents"), Likeness(shingle_words=4, percent=80))
