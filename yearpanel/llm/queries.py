@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearpanel.llm.encoding import default_tokenizer
+from yearpanel.llm.language import fit_languages, identify_language
 from yearpanel.llm.near_duplicates import Likeness, near_duplicates
 from yearpanel.llm.packing import Capacity, pack_documents
 from yearpanel.llm.shared import new_folder, shared_root
 from yearpanel.llm.token_counts import cache_location, count_tokens
 from yearpanel.llm.token_files import read_token_files, write_token_files
+from yearpanel.llm.toxicity import fit_toxicity, score_toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -53,3 +55,32 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of 4-word shingles are at least 80 percent alike."""
     return near_duplicates(_table(spark, data_dir, "documents"), Likeness(shingle_words=4, percent=80))
+
+
+def _remainder(parts: int):
+    """Fold of a document: the checksum of its doc_id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def labelled_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Texts of ``docs`` with their labels, without the fold held out for testing."""
+    labels = _table(spark, data_dir, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out."""
+    docs = _table(spark, data_dir, "documents")
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(labelled_toxicity(spark, docs, data_dir)))
+    score = F.col("toxicity")
+    return scored.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every document, with a quarter of the labels held out."""
+    docs = _table(spark, data_dir, "documents")
+    languages = fit_languages(docs.where(_remainder(4) != 2))
+    found = identify_language(docs.select("doc_id", "text"), languages)
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
