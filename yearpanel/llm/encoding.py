@@ -12,7 +12,10 @@ import numpy as np
 #: Characters that ``str.split`` takes for blanks and Unicode does not.
 _SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
 
-_PROBES = ("one two", "One,  two.\nthree", "1 2 34", "é ß\tx", "don't 'll", ". . .")
+#: Marks that a word may end in. Apostrophes are not among them: they start suffixes such as 's.
+_ENDINGS = ".,;:!?$%&*#"
+
+_PROBES = ("one two", "A$$$ re%%% that.*** of,### it!! so;&&&", "One,  two.\nthree", "1 2 34", "é ß\tx", "don't 'll", ". . .")
 
 
 def default_tokenizer(name: str) -> str:
@@ -20,39 +23,35 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class Remembered:
-    """Results of ``compute`` by text, at most ``2 * limit`` of them.
+class Remembered(dict[str, bytes]):
+    """Results of ``compute`` by text; looking up a new text computes it.
 
-    The older half goes when the newer is full; results in use move to the newer.
+    ``forget`` empties the table once it holds more than ``limit`` results.
     """
 
     def __init__(self, compute: Callable[[str], bytes], limit: int):
+        super().__init__()
         self._compute, self._limit = compute, limit
-        self.new: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        found = self.new.get(text)
-        if found is None:
-            found = self._old.get(text)
-            if found is None:
-                found = self._compute(text)
-            if len(self.new) >= self._limit:
-                self._old, self.new = self.new, {}
-            self.new[text] = found
+
+    def __missing__(self, text: str) -> bytes:
+        found = self[text] = self._compute(text)
         return found
 
+    def forget(self) -> None:
+        if len(self) > self._limit:
+            self.clear()
+
 
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file, without added special tokens.
 
     Where the tokenizer folds case and never lets a token reach across blanks
-    or from a word into the full stops and commas after it, a text's ids are
+    or from a word into the marks after it, a text's ids are
     the ids of its parts in turn, so each part is encoded once and remembered.
     A few probes check that; other tokenizers get every text whole.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -68,10 +67,10 @@ class TextEncoder:
         return np.asarray(ids, dtype="<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        word = piece.rstrip(".,")
+        word = piece.rstrip(_ENDINGS)
         # Python lower-cases a capital sigma by its place in the word.
         if word.isalpha() and "Σ" not in word:
-            return self._words(word.lower()) + (self._words(piece[len(word) :]) if word != piece else b"")
+            return self._words[word.lower()] + (self._words[piece[len(word) :]] if word != piece else b"")
         return self._whole(piece)
 
     def encode(self, text: str | None) -> bytes:
@@ -80,7 +79,9 @@ class TextEncoder:
             return b""
         if not self._by_piece or _SEPARATOR_CONTROLS.search(text):
             return self._whole(text)
-        return b"".join(map(self._pieces, text.split()))
+        self._pieces.forget()
+        self._words.forget()
+        return b"".join(map(self._pieces.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearpanel.llm.encoding import default_tokenizer
+from yearpanel.llm.fingerprints import as_text, likeness, with_fingerprint, with_next_text
 from yearpanel.llm.language import fit_languages, identify_language
+from yearpanel.llm.mixing import Mix, mix_documents, word_count
 from yearpanel.llm.near_duplicates import Likeness, near_duplicates
+from yearpanel.llm.neighbours import nearest_neighbours
 from yearpanel.llm.packing import Capacity, pack_documents
+from yearpanel.llm.personal_data import KINDS, find_personal_data, fit_judge
 from yearpanel.llm.shared import new_folder, shared_root
 from yearpanel.llm.token_counts import cache_location, count_tokens
 from yearpanel.llm.token_files import read_token_files, write_token_files
@@ -84,3 +88,59 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     languages = fit_languages(docs.where(_remainder(4) != 2))
     found = identify_language(docs.select("doc_id", "text"), languages)
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document, with counts and a digest of the certain ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_judge(spark))
+    said = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[number(k).alias(f"n_{k}") for k in KINDS], F.sha2(said("base_spans"), 256).alias("base_sha256"), said("spans").alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and compare it with an edited copy and with the next document.
+
+    The copy ends in the beginning of the next document instead of its own last quarter.
+    """
+    docs = with_next_text(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_chars = F.length("text")
+    cut = F.floor(n_chars / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - cut), F.substring("next_text", F.lit(1), cut))
+    docs = docs.withColumns({"n_chars": n_chars.cast("long"), "edited": edited})
+    for text, name in (("text", "own"), ("edited", "changed"), ("next_text", "next")):
+        docs = with_fingerprint(docs, text, name)
+    return docs.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
+
+
+#: Half of the tokens from long documents, half of those in English.
+TARGET = Mix(weights={"length": {"long": 2.0, "medium": 1.5, "short": 0.5}, "lang": {"en": 3.0}})
+
+
+def mixture_levels() -> dict[str, Column]:
+    """Domain by length of text, language and source, the levels that weights are set on."""
+    chars = F.coalesce(F.length("text"), F.lit(0))
+    length = F.when(chars < 1_000, "short").when(chars < 10_000, "medium").otherwise("long")
+    return {"length": length, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to train on, and in which epoch, so that tokens follow the target weights."""
+    mixed = mix_documents(_table(spark, data_dir, "documents"), mixture_levels(), TARGET)
+    length = mixture_levels()["length"].alias("length")
+    return mixed.select("doc_id", "epoch", length, "lang", "source", word_count(F.col("text")).alias("n_tokens"))
