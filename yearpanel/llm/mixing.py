@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yearpanel.llm.shared import materialize
 
 #: About so many documents of a leaf are put in order at once to find where its budget ends.
-SLICE_DOCS = 5_000
+SLICE_DOCS = 1_000
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,6 @@ def mix_documents(docs: DataFrame, levels: Mapping[str, Column], mix: Mix = Mix(
     together. Documents without tokens cost nothing and come in at least once,
     unless weight 0 or the last pass leaves them out. No documents, no rows.
     """
-    spark = docs.sparkSession
     path = F.array(*[F.coalesce(c.cast("string"), F.lit("")) for c in levels.values()])
     key = F.xxhash64("doc_id", "text")
     tokens = word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
@@ -129,7 +128,7 @@ def mix_documents(docs: DataFrame, levels: Mapping[str, Column], mix: Mix = Mix(
     budgets = materialize(leaf_budgets(leaves, list(levels), mix), "leaf-budgets")
     cuts = materialize(_cuts(sizes, budgets, mix.seed), "leaf-cuts")
     # Names of their own, whatever columns the documents have.
-    cuts = spark.createDataFrame([], cuts.schema).unionByName(cuts).toDF("_mix_path", "_mix_passes", "_mix_cut")
+    cuts = cuts.toDF("_mix_path", "_mix_passes", "_mix_cut")
 
     used = F.col("_mix_passes") + (_place(key, F.col("_mix_passes"), mix.seed) <= F.col("_mix_cut")).cast("int")
     found = docs.withColumn("_mix_path", path).join(cuts, "_mix_path").withColumn("_mix_used", used).where("_mix_used > 0")
