@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from yearpanel.llm.components import connected_components
 from yearpanel.llm.shared import materialize
 
+#: Members of a bucket that are compared in one block.
+BLOCK = 4_096
+#: Coordinates of the sketches that tell which pairs between groups need their whole sets.
+LONG_SKETCH = 1_024
+
 SKETCHES = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
 SETS = "doc_id long, shingles array<long>"
 
@@ -142,6 +147,54 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return checked.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One byte of each of ``LONG_SKETCH`` coordinates."""
+    for batch in batches:
+        sets = [x.values.to_numpy().view(np.uint64) for x in batch.column(1)]
+        sketches = [_mix(similarity_sketch(x, LONG_SKETCH)).astype(np.uint8).tobytes() for x in sets]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["node", "sketch"])
+
+
+def _alike(least: float):
+    """Pairs (a, b) in one block whose sketches agree in at least that share, and whose groups differ."""
+
+    def run(block: pa.Table) -> pa.Table:
+        nodes, roots, parts = (block[c].to_numpy() for c in ("node", "root", "own"))
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+        left, right = np.flatnonzero(parts == block["i"][0].as_py()), np.flatnonzero(parts == block["j"][0].as_py())
+        found = []
+        for x in left:
+            others = right[roots[right] != roots[x]]
+            same = (sketches[others] == sketches[x]).mean(axis=1)
+            # One byte of a coordinate agrees by chance once in 256 times.
+            near = nodes[others[same >= least]]
+            found.append(np.stack([np.minimum(near, nodes[x]), np.maximum(near, nodes[x])]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64)
+        return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+
+    return run
+
+
+def _pairs_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that share a bucket but no group, and may be linked by their sketches.
+
+    Large buckets are compared in blocks. A pair at exactly the wanted likeness
+    falls under the bound on sketches about once in a million.
+    """
+    grouped = buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    split = grouped.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n")).where("r < s")
+    parts = split.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    rest = materialize(grouped.join(parts, "bucket"), "split-buckets")
+    members = sets.withColumnRenamed("doc_id", "node").join(rest.select("node").distinct(), "node", "left_semi")
+    rest = rest.join(members.mapInArrow(_long_sketches, "node long, sketch binary"), "node")
+    rest = rest.withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    rest = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rest = rest.withColumns({"i": F.least("own", "part"), "j": F.greatest("own", "part")})
+    wanted = percent / 100
+    least = wanted - 4.8 * (wanted * (1 - wanted) / LONG_SKETCH) ** 0.5
+    return rest.groupBy("bucket", "i", "j").applyInArrow(_alike(least), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """Near-duplicate group of each row of ``docs`` (doc_id, text).
 
@@ -150,9 +203,10 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
     Equal shingle sets are one node. Sketches put nodes into buckets; in each
     bucket all are compared with its smallest member, whatever its size. Only
-    where a bucket then still holds several groups are members of different
-    groups compared with each other, so no link between groups is missed and
-    no bucket is expanded into all its pairs.
+    where a bucket then still holds several groups are the sketches of members
+    of different groups compared, and the whole sets of those that may be
+    linked, so no link between groups is missed and no bucket is expanded into
+    all its pairs.
 
     A text that is null or has no words is linked with nothing. A row without
     doc_id joins the group of equal texts, but stands for none; alone, its
@@ -177,12 +231,8 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     links = materialize(_confirmed(pairs, sets, like.percent), "near-links")
     roots = connected_components(links)
 
-    grouped = buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    split = grouped.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("bucket")
-    rest = materialize(grouped.join(split, "bucket"), "split-buckets")
-    one, other = (rest.select("bucket", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    across = one.join(other, "bucket").where("root_a < root_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = materialize(_confirmed(across.distinct().join(pairs, ["a", "b"], "left_anti"), sets, like.percent), "near-links")
+    across = _pairs_across(buckets, roots, sets, like.percent).join(pairs, ["a", "b"], "left_anti")
+    more = materialize(_confirmed(across, sets, like.percent), "near-links")
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 
