@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, model: str, cache: str) -> DataFrame:
     ``model`` is a sentencepiece file; ``cache`` a folder of stored counts that
     any number of corpora may share. Content is normalised only where counts
     can't change: a null text is an empty one. Texts found in the cache aren't
-    encoded; of equal new texts one is, and its count is appended. Rows that
+    encoded; of equal new texts one document is, and its count is appended. Rows that
     repeat a doc_id or lack one are counted like others. Extra columns are ignored.
     """
     spark, version = docs.sparkSession, tokenizer_version(model)
