@@ -20,7 +20,7 @@ def test_rerun_with_less_data_replaces_the_table(spark, data_root):
     big = exports.export_complete_series(spark, os.path.join(data_root, "sf0.01")).count()
     small_dir = os.path.join(data_root, "sf0.001")
     exports.export_complete_series(spark, small_dir)
-    table = spark.read.parquet(store.table_location(spark, "complete_series"))
+    table = store.read_table(spark, store.table_location(spark, "complete_series"))
     expected = exports.complete_series_rows(ingest.panel(spark, small_dir))
     assert big > table.count()
     assert normalized(table.collect()) == normalized(expected.select(*PANEL_COLUMNS).collect())
@@ -59,12 +59,13 @@ def test_key_table_names(key, ok):
 
 def test_snapshot_round_trip(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
-    p = ingest.panel(spark, data_dir).where(F.col("clearance_rate").isNotNull())
+    p = ingest.panel(spark, data_dir)
     labels = spark.createDataFrame([("------", "Alle Delikte")], "key string, label string")
     docs = exports.snapshot_documents(p, labels)
     assert docs.where(F.col("kind") == "series").count() == p.select("area_id").distinct().count()
     back = snapshots.import_series(docs).drop("doc_id")
-    assert normalized(back.select(*PANEL_COLUMNS).collect()) == normalized(p.collect())
+    expected = p.fillna(0.0, ["clearance_rate"])  # a missing rate is written as 0
+    assert normalized(back.select(*PANEL_COLUMNS).collect()) == normalized(expected.collect())
     checked = snapshots.validate_snapshots(docs).collect()
     assert all(r.valid for r in checked)
 
@@ -108,20 +109,20 @@ def test_delivery_files_in_both_encodings(spark, tmp_path):
 
 def test_series_lines_round_trip(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
-    p = ingest.panel(spark, data_dir).where(F.col("clearance_rate").isNotNull()).where(F.col("area_id") == 1)
+    expected = ingest.panel(spark, data_dir).where(F.col("clearance_rate").isNotNull())
     path = str(tmp_path / "series_lines")
-    snapshots.write_series_lines(p.drop("area_id"), path)
+    snapshots.write_series_lines(expected, path)
     back = snapshots.read_series_lines(spark, path)
-    expected = p.drop("area_id")
     assert normalized(back.collect()) == normalized(expected.select(*back.columns).collect())
 
 
 def test_series_lines_reject_missing_fields(spark, tmp_path):
     # A made-up line whose observation lacks the suspect total.
     path = tmp_path / "broken.json"
-    path.write_text('{"key": "100000", "series": [{"year": 2005, "cases": 1}]}\n', encoding="utf-8")
-    with pytest.raises(Exception):
-        snapshots.read_series_lines(spark, str(path)).collect()
+    for line in ('{"key": "100000", "series": [{"year": 2005, "cases": 1}]}', '{"key": "100000"}'):
+        path.write_text(line + "\n", encoding="utf-8")
+        with pytest.raises(Exception):
+            snapshots.read_series_lines(spark, str(path)).collect()
 
 
 def test_nest_and_flatten_are_inverse(spark, data_root):

@@ -13,6 +13,7 @@ from yearpanel.operators import panel as panel_ops
 from yearpanel.operators import series as series_ops
 from yearpanel.operators import trends as trend_ops
 from yearpanel.operators import typing as typing_ops
+from yearpanel.sources import store
 
 
 def golden_raw(spark):
@@ -134,8 +135,6 @@ def test_quarantine_names_first_bad_column(spark):
 
 
 def test_upsert_is_idempotent_and_latest_wins(spark, tmp_path):
-    from yearpanel.sources import store
-
     location = str(tmp_path / "panel")
     first = [case_row("100000", 2005, 10, released=release(2006)), case_row("200000", 2005, 1)]
     later = [case_row("100000", 2005, 12, released=release(2009)), case_row("100000", 2005, 11, released=release(2007))]
@@ -181,15 +180,41 @@ def test_late_rows_boundary_and_revisions(spark, tmp_path):
     assert revisions == [("300000", 5, 6), ("300000", 6, 7)]
 
 
-def test_bucket_count_change_is_refused(spark, tmp_path):
-    from yearpanel.sources import store
-
-    location = str(tmp_path / "side")
-    typed = typing_ops.type_cases(case_frame(spark, [case_row(f"{k:06d}", 2005, 1) for k in range(40)]))
-    store.upsert_latest(spark, typed, location, panel_ops.latest_cases)
-    spark.conf.set(store.BUCKETS_CONF, "2")
-    try:
-        with pytest.raises(ValueError):
-            store.upsert_latest(spark, typed, location, panel_ops.latest_cases)
-    finally:
-        spark.conf.unset(store.BUCKETS_CONF)
+def test_parts_are_merged_replaced_and_stay_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_PARTS", 2)
+    location = str(tmp_path / "cases")
+    rows = lambda *r: spark.createDataFrame(r, "id int, released int")
+    newest = lambda df: df.groupBy("id").agg(F.max("released").alias("released"))
+    add = lambda df, part: store.upsert_latest(spark, df, location, newest, part)
+    first = add(rows((1, 1), (2, 1)), "batch-0")
+    for batch in range(1, 6):
+        found = add(rows((1, batch), (batch + 10, 1)), f"batch-{batch}")
+    again = add(rows((1, 5), (15, 1)), "batch-5")  # a batch applied twice
+    expected = {(1, 5), (2, 1), *((b + 10, 1) for b in range(1, 6))}
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in again.collect()} == expected
+    assert {tuple(r) for r in first.collect()} == {(1, 1), (2, 1)}
+
+
+def test_a_stop_before_the_mark_leaves_the_old_content(spark, tmp_path):
+    location = str(tmp_path / "table")
+    store.overwrite_table(spark.range(3), location)
+    spark.range(9).write.parquet(location + "/data-unfinished")  # what a stopped write leaves
+    assert store.read_table(spark, location).count() == 3
+
+
+def test_far_off_years_and_trailing_newlines(spark):
+    years = spark.createDataFrame([(1, "a", 2000), (1, "a", 4003), (1, "b", 5), (1, "b", 2147483647)], "area_id long, key string, year int")
+    gaps = series_ops.series_gaps(years)
+    assert gaps.where("key = 'a'").count() == 2002
+    assert gaps.where("key = 'b'").limit(3).count() == 3
+    from yearpanel.functions import cells
+
+    row = spark.createDataFrame([("123\n", "48.7\n", "Foo\u00a0 bar\t")], "k string, r string, t string")
+    found = row.select(cells.repair_key("k"), cells.parse_rate("r"), cells.collapse_spaces("t")).first()
+    assert tuple(found) == (None, None, "foo bar")
+
+
+def test_repeated_years_stay_repeated_beside_the_mean(spark):
+    curves = spark.createDataFrame([(1, "a", 2005, 0.5), (1, "a", 2005, 0.5), (2, "a", 2005, 1.0)], "area_id long, key string, year int, value double")
+    found = sorted((r.is_mean, r.area_id or 0, r.value) for r in trend_ops.with_mean_curve(curves, 2005, 2005).collect())
+    assert found == [(False, 1, 0.5), (False, 1, 0.5), (False, 2, 1.0), (True, 0, 2 / 3)]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Characters a count cell may hold: spaces, commas, a sign and ASCII digits.
 _COUNT_CHARS = " ,+-0123456789"
 # A decimal rate after trimming: optional sign, digits, optional point and digits.
-_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # A short suspect key that can be repaired: optional minus and digits.
-_SHORT_KEY_PATTERN = r"^-?[0-9]+$"
+_SHORT_KEY_PATTERN = r"\A-?[0-9]+\z"
 
 KEY_WIDTH = 6
 
@@ -110,4 +110,4 @@ def has_wildcard(c: Column | str) -> Column:
 
 def collapse_spaces(c: Column | str) -> Column:
     """Trim, collapse runs of white space to one space and lower-case."""
-    return F.lower(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " ")))

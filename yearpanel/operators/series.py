@@ -6,7 +6,7 @@ group is small and bounded; grouping on (area_id, key) never creates a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearpanel.functions.cells import has_wildcard
@@ -74,20 +74,15 @@ def lookup_series(df: DataFrame, key: str) -> DataFrame:
 def series_gaps(panel: DataFrame) -> DataFrame:
     """Years strictly inside each series' span that have no panel row.
 
-    The candidate years of a series are bounded by its own span (a few
-    decades), so the expansion stays proportional to the panel.
+    Each year is paired with the next one present, and the years between are
+    listed in blocks, so a far-off year never makes one long list.
     """
-    spans = panel.groupBy(*SERIES_KEYS).agg(
-        F.min("year").alias("_lo"),
-        F.max("year").alias("_hi"),
-        F.collect_set("year").alias("_years"),
-    )
-    return spans.where(F.col("_hi") - F.col("_lo") > 1).select(
-        *SERIES_KEYS,
-        F.explode(
-            F.array_except(F.sequence(F.col("_lo") + 1, F.col("_hi") - 1), F.col("_years"))
-        ).alias("year"),
-    )
+    order = Window.partitionBy(*SERIES_KEYS).orderBy("year")
+    years = panel.select(*SERIES_KEYS, F.col("year").cast("long").alias("_before"), F.lead("year").over(order).cast("long").alias("_after"))
+    gaps = years.where("_after - _before > 1")
+    blocks = gaps.withColumn("_start", F.explode(F.expr("sequence(_before + 1, _after - 1, 1000L)")))
+    years = blocks.select(*SERIES_KEYS, F.explode(F.expr("sequence(_start, least(_start + 999, _after - 1))")).alias("year"))
+    return years.withColumn("year", F.col("year").cast("int"))
 
 
 def year_coverage(panel: DataFrame) -> DataFrame:

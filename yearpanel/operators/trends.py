@@ -63,20 +63,6 @@ def peak_scaled(
     )
 
 
-def yearly_mean(curves: DataFrame, lo: int, hi: int, group_keys: list[str] | None = None) -> DataFrame:
-    """Unweighted mean of the defined curve values per year (and group).
-
-    Undefined values are left out of both sum and count; a year with none gives
-    NULL. Without group keys every year of the range gets a row.
-    """
-    groups = group_keys or []
-    means = curves.groupBy(*groups, "year").agg(F.avg("value").alias("value"))
-    if groups:
-        return means
-    spark = curves.sparkSession
-    return year_spine(spark, lo, hi).join(F.broadcast(means), "year", "left")
-
-
 def with_mean_curve(
     curves: DataFrame,
     lo: int,
@@ -93,7 +79,7 @@ def with_mean_curve(
     curve per value of ``by``, for each of ``by_values``.
 
     Series rows and means come out of one aggregate with two grouping sets:
-    each curve row alone (a row id keeps repeated years apart), and each year.
+    each curve row by its own content (equal rows are counted), and each year.
     So the plan behind ``curves`` runs once; a union of two readers of
     ``curves`` would run it twice. One spine row per year (no value) makes
     sure every year has a mean row and is dropped from the series rows.
@@ -101,7 +87,7 @@ def with_mean_curve(
     keys = series_keys or SERIES_KEYS
     groups = [by] if by else []
     spark = curves.sparkSession
-    rows = curves.select(*keys, "year", "value", F.monotonically_increasing_id().alias("_row"))
+    rows = curves.select(*keys, "year", "value", F.lit(True).alias("_curve"), F.col("value").alias("_own"))
     spine = year_spine(spark, lo, hi)
     if by:
         # One row per value of ``by`` and year: a size fixed by the caller.
@@ -111,15 +97,18 @@ def with_mean_curve(
         *[F.col(k) if k in groups else F.lit(None).cast(curves.schema[k].dataType).alias(k) for k in keys],
         "year",
         F.lit(None).cast("double").alias("value"),
-        (-F.col("year")).cast("bigint").alias("_row"),
+        F.lit(False).alias("_curve"),
+        F.lit(None).cast("double").alias("_own"),
     )
     grouped = (
         rows.unionByName(spine)
-        .groupingSets([[*keys, "year", "_row"], [*groups, "year"]], *keys, "year", "_row")
-        .agg(F.avg("value").alias("value"), F.grouping_id().alias("_set"))
+        .groupingSets([[*keys, "year", "_curve", "_own"], [*groups, "year"]], *keys, "year", "_curve", "_own")
+        .agg(F.avg("value").alias("_mean"), F.count("*").alias("_times"), F.grouping_id().alias("_set"))
     )
     is_mean = F.col("_set") != 0
-    kept = grouped.where(is_mean | (F.col("_row") >= 0))
+    kept = grouped.where(is_mean | F.col("_curve"))
+    # Equal rows of a series were counted together; each comes back.
+    kept = kept.withColumn("_time", F.explode(F.when(is_mean, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.col("_times").cast("int")))))
     out = []
     for k in keys:
         if k in groups:
@@ -128,7 +117,8 @@ def with_mean_curve(
             out.append(F.when(is_mean, F.lit(MEAN_CURVE_KEY)).otherwise(F.col("key")).alias("key"))
         else:
             out.append(F.when(~is_mean, F.col(k)).alias(k))
-    return kept.select(*out, "year", "value", is_mean.alias("is_mean"))
+    value = F.when(is_mean, F.col("_mean")).otherwise(F.col("_own"))
+    return kept.select(*out, "year", value.alias("value"), is_mean.alias("is_mean"))
 
 
 def trend_curves(panel: DataFrame, measure: str = "suspects", lo: int = 2005, hi: int = 2017) -> DataFrame:
@@ -207,6 +197,8 @@ def curve_shapes(wide: DataFrame, keys: list[str], value_columns: list[str], k:
         *keys, defined.alias("_defined"), *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in value_columns]
     )
     # k-means passes over the vectors once per iteration, so keep them cached.
+    if vectors.where("_defined").isEmpty():
+        return wide.select(*keys, F.lit(-1).alias("shape"), F.lit(None).cast("double").alias("distance"))
     features = VectorAssembler(inputCols=value_columns, outputCol="features").transform(vectors).persist()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_nearest").fit(
         features.where(F.col("_defined"))

@@ -80,3 +80,19 @@ def area_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("n_series"), F.lit(0)).alias("n_series"),
         F.coalesce(matches, F.lit(False)).alias("matches"),
     )
+
+
+def clearance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of recorded cases cleared per area level, key and year, weighted by cases.
+
+    States hold the cases of their districts and cities, so levels stay apart.
+    """
+    rows = panel(spark, data_dir).where("clearance_rate is not null and cases > 0")
+    levels = read_areas(spark, data_dir).select("area_id", "level")
+    cases = F.col("cases").cast("double")
+    weighted = F.sum(F.col("clearance_rate") * cases) / F.sum(cases)
+    # Rounding must not carry a mean past the rates it is made of.
+    rate = F.least(F.greatest(weighted, F.min("clearance_rate")), F.max("clearance_rate"))
+    return rows.join(levels, "area_id", "left").groupBy("level", "key", "year").agg(
+        F.sum("cases").alias("cases"), rate.alias("clearance_rate"), F.count("*").alias("n_areas")
+    )

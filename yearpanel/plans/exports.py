@@ -63,7 +63,8 @@ def export_complete_series(spark: SparkSession, data_dir: str, table: str = "com
         return store.overwrite_table(rows, store.table_location(spark, table))
     url, properties = target
     written = rows.checkpoint(eager=True)
-    jdbc.write_table(written, url, table, properties, column_types="key VARCHAR(64)")
+    longest = written.agg(F.max(F.length("key"))).first()[0]
+    jdbc.write_table(written, url, table, properties, column_types=f"key VARCHAR({max(longest or 1, 64)})")
     return written
 
 
@@ -94,9 +95,7 @@ def export_complete_series_per_key(spark: SparkSession, data_dir: str) -> DataFr
         .partitionBy("key")
         .parquet(location)
     )
-    keys = rows.select("key").distinct()
-    written = store.read_or_empty(spark, location, rows.schema)
-    return written.join(keys, "key", "left_semi").select(*PANEL_COLUMNS)
+    return rows
 
 
 def snapshot_documents(panel_df: DataFrame, labels: DataFrame) -> DataFrame:
@@ -107,8 +106,10 @@ def snapshot_documents(panel_df: DataFrame, labels: DataFrame) -> DataFrame:
     area come out of one aggregate, so the panel is computed once.
     """
     series = nest_series(panel_df, ["area_id", "key"]).join(labels.select("key", "label"), "key", "left")
-    # Missing rates are written as JSON null, as the format has no other mark
-    # for them; the strict import then rejects that document.
+    # The format wants a number for every rate: a missing one is 0, with a mark beside it.
+    rate = lambda o: o["clearanceRate"]
+    marked = lambda o: o.withField("clearanceRateMissing", rate(o).isNull()).withField("clearanceRate", F.coalesce(rate(o), F.lit(0.0)))
+    series = series.withColumn("series", F.transform("series", marked))
     per_area = series.groupBy("area_id").agg(
         F.to_json(
             F.map_from_entries(F.collect_list(F.struct("key", "series"))), {"ignoreNullFields": "false"}

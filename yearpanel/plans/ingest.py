@@ -122,3 +122,16 @@ def join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         typed_cases(spark, data_dir).select(*panel_ops.CELL_KEYS).distinct(),
         typed_suspects(spark, data_dir).select(*panel_ops.CELL_KEYS).distinct(),
     )
+
+
+def regained_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows that only appear once round suspect keys are undamaged.
+
+    Spreadsheet software turned keys such as ``346000`` into ``3.46E+05``.
+    """
+    raw = read_suspect_rows(spark, data_dir)
+    damaged = F.col("key").rlike(r"\A[1-9]\.[0-9]{2}E\+05\z")
+    original = F.concat(F.substring("key", 1, 1), F.substring("key", 3, 2), F.lit("000"))
+    mended = raw.withColumn("key", F.when(damaged, original).otherwise(F.col("key")))
+    whole = panel_ops.current_panel(typed_cases(spark, data_dir), typing_ops.type_suspects(mended))
+    return whole.join(panel(spark, data_dir).select(*panel_ops.CELL_KEYS), panel_ops.CELL_KEYS, "left_anti")

@@ -42,11 +42,9 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = _first_releases(typed_cases(spark, data_dir), "cases").unionByName(
         _first_releases(typed_suspects(spark, data_dir), "suspects")
     )
-    deadline_day = F.make_date(F.col("year") + 2, F.lit(1), F.lit(1))
-    deadline = F.make_timestamp_ntz(
-        F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    )
-    late = firsts.where(F.col("first_release") >= deadline)
+    # Years are any 32-bit number: compare them as such, and build dates only near the releases.
+    late = firsts.where(F.col("year") <= F.year("first_release") - 2)
+    deadline_day = F.when(F.col("year") > -200_000, F.make_date(F.col("year") + 2, F.lit(1), F.lit(1)))
     return late.select(
         "source",
         *CELL_KEYS,

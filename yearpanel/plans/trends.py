@@ -24,6 +24,13 @@ def trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_ops.with_mean_curve(suspect_curves(spark, data_dir), LO, HI)
 
 
+def trend_curves_for_range(
+    spark: SparkSession, data_dir: str, measure: str = "clearance_rate", lo: int = 1988, hi: int = 1997
+) -> DataFrame:
+    """Peak-scaled curves and their yearly mean for any measure and range of years."""
+    return trend_ops.trend_curves(panel(spark, data_dir), measure, lo, hi)
+
+
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curve aligned year and value arrays; the mean curve is one more row."""
     return trend_ops.curve_arrays(trend_curves(spark, data_dir), ["area_id", "key"])

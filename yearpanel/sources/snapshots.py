@@ -35,6 +35,7 @@ from pyspark.sql.types import (
     BooleanType,
     DoubleType,
     IntegerType,
+    LongType,
     MapType,
     StringType,
     StructField,
@@ -239,10 +240,11 @@ def flatten_series(nested: DataFrame, group_keys: list[str]) -> DataFrame:
 def write_series_lines(panel: DataFrame, path: str) -> None:
     """Write series snapshots in the ``lines`` layout: one ``{"key", "series"}`` per line.
 
-    Spark writes one file per task, so the export is parallel; files are
+    Each area's series has a line of its own, with ``area_id`` as a further
+    member. Spark writes one file per task, so the export is parallel; files are
     replaced on rerun.
     """
-    nest_series(panel, ["key"]).write.mode("overwrite").json(path)
+    nest_series(panel, ["area_id", "key"]).write.mode("overwrite").json(path)
 
 
 def write_labels_lines(labels: DataFrame, path: str) -> None:
@@ -253,13 +255,19 @@ def write_labels_lines(labels: DataFrame, path: str) -> None:
 def read_series_lines(spark, path: str) -> DataFrame:
     """Read series snapshots in the ``lines`` layout back into flat panel rows.
 
-    Malformed lines fail the read (FAILFAST); missing fields fail the check
+    ``area_id`` is null for lines without one. Malformed lines fail the read
+    (FAILFAST); missing members and fields fail the check
     that follows.
     """
-    schema = StructType([StructField("key", StringType()), StructField("series", ArrayType(OBSERVATION_SCHEMA))])
+    schema = StructType(
+        [StructField("area_id", LongType()), StructField("key", StringType()), StructField("series", ArrayType(OBSERVATION_SCHEMA))]
+    )
     lines = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    rows = lines.select("key", F.explode("series").alias("_o")).select(
-        "key", *[F.col(f"_o.{name}").alias(column) for name, column in OBSERVATION_FIELDS]
+    incomplete = F.col("key").isNull() | F.col("series").isNull()
+    # Checked in the value that is exploded: a filter would run after one that drops null lists.
+    series = F.when(incomplete, F.raise_error(F.lit("line without key or series"))).otherwise(F.col("series"))
+    rows = lines.select("area_id", "key", F.explode(series).alias("_o")).select(
+        "area_id", "key", *[F.col(f"_o.{name}").alias(column) for name, column in OBSERVATION_FIELDS]
     )
     missing = F.lit(False)
     for _, column in OBSERVATION_FIELDS:

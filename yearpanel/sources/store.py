@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,8 @@ from yearpanel.operators.panel import CELL_KEYS, latest_cases, latest_suspects
 from yearpanel.schemas import CASE_MEASURES, PANEL_COLUMNS, SUSPECT_MEASURES
 
 TABLES_DIR_CONF = "spark.yearpanel.tablesDir"
-BUCKETS_CONF = "spark.yearpanel.panelBuckets"
-DEFAULT_BUCKETS = 16
-SPLITS_CONF = "spark.yearpanel.bucketSplits"
-DEFAULT_SPLITS = 4
+#: Parts of a table that are read together before they are merged.
+MERGE_PARTS = 16
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -54,109 +53,70 @@ def table_location(spark: SparkSession, name: str, scope: str | None = None) ->
     return os.path.join(root, name)
 
 
-def overwrite_table(df: DataFrame, location: str) -> DataFrame:
-    """Replace the table at ``location`` with ``df`` and return what was written."""
-    df.write.mode("overwrite").parquet(location)
-    return df.sparkSession.read.parquet(location)
+def _file_system(spark: SparkSession, location: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def table_exists(spark: SparkSession, location: str) -> bool:
-    """True once a write to ``location`` has produced its folder.
+def _marks(spark: SparkSession, location: str) -> list[tuple[int, str, str]]:
+    """(number, part, folder) of every finished write, oldest first."""
+    fs, path = _file_system(spark, os.path.join(location, "_finished"))
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted((int(number), part, folder) for number, part, folder in (n.split("@") for n in names))
 
-    Dynamic partition overwrites leave no marker file at the root, so the
-    folder itself is the sign.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
 
+def _current_folders(spark: SparkSession, location: str) -> list[str]:
+    """Folders that make up the table: the newest write of each part.
 
-def _bucket_count(spark: SparkSession) -> int:
-    return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+    A part named ``upto-<number>`` stands for all writes up to that number.
+    """
+    marks = _marks(spark, location)
+    merged = max((int(p.removeprefix("upto-")) for _, p, _ in marks if p.startswith("upto-")), default=-1)
+    newest = {p: f for n, p, f in marks if n > merged and (not p.startswith("upto-") or p == f"upto-{merged}")}
+    return [os.path.join(location, folder) for folder in newest.values()]
 
 
-def check_bucket_layout(spark: SparkSession, location: str) -> None:
-    """Fail if the table at ``location`` was written with more buckets than configured.
+def write_part(df: DataFrame, location: str, part: str) -> DataFrame:
+    """Write ``df`` as ``part`` of the table at ``location``, in place of its earlier content.
 
-    Only the bucket folder names are listed (at most the bucket count), so the
-    check costs one directory listing.
+    Every write goes to a folder of its own. An empty file whose name holds the
+    part and the folder then makes it current, in one step. So a stop at any
+    point leaves either the old or the new content, a repeated write changes
+    nothing, and tables read earlier stay readable.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    n = _bucket_count(spark)
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("bucket="):
-            if int(name.split("=", 1)[1]) >= n:
-                raise ValueError(f"{location} was written with more than {n} buckets; keep {BUCKETS_CONF} fixed")
+    spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex}"
+    df.write.parquet(os.path.join(location, folder))
+    number = max((n for n, _, _ in _marks(spark, location)), default=0) + 1
+    fs, mark = _file_system(spark, os.path.join(location, "_finished", f"{number:012d}@{part}@{folder}"))
+    fs.create(mark, False).close()
+    return spark.read.schema(df.schema).parquet(os.path.join(location, folder))
 
 
-def bucket_of(spark: SparkSession):
-    """Hash bucket of a series (area_id, key) among the configured bucket count."""
-    return F.pmod(F.xxhash64("area_id", "key"), F.lit(_bucket_count(spark))).cast("int")
+def overwrite_table(df: DataFrame, location: str) -> DataFrame:
+    """Replace the table at ``location`` with ``df`` and return what was written."""
+    return write_part(df, location, "all")
 
 
-def read_or_empty(spark: SparkSession, location: str, schema) -> DataFrame:
-    """Read a table with a known schema; empty if nothing was written yet."""
-    if not table_exists(spark, location):
+def read_table(spark: SparkSession, location: str, schema=None) -> DataFrame:
+    """Current rows of a table; with a schema, empty if nothing was written yet."""
+    folders = _current_folders(spark, location)
+    if not folders and schema is not None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(location)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*folders)
 
 
-def read_side_table(spark: SparkSession, location: str, schema) -> DataFrame:
-    """Read a side table written by ``upsert_latest``; empty if nothing was written."""
-    return read_or_empty(spark, location, schema).drop("bucket")
+def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest, part: str | None = None) -> DataFrame:
+    """Add ``updates`` to the table at ``location`` and return its rows; the latest release wins.
 
-
-def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest) -> DataFrame:
-    """Merge ``updates`` into the side table at ``location``; the latest release wins.
-
-    The table is partitioned into hash buckets of (area_id, key). Only buckets
-    touched by ``updates`` are read, merged and rewritten (dynamic partition
-    overwrite). The merged rows are checkpointed to the shared checkpoint folder
-    first, which both cuts the lineage to the files being replaced and lets a
-    lost executor recompute from the checkpoint. Applying the same updates twice
-    gives the same table.
-
-    Each bucket is written by ``spark.yearpanel.bucketSplits`` tasks (salted
-    by cell), so a bucket that holds far more rows than the others is still
-    split over several tasks and files. The bucket count is part of the
-    table's layout: keep ``spark.yearpanel.panelBuckets`` fixed for a table,
-    or rebuild the table when changing it.
+    Only the updates are written; ``latest`` picks the current rows on reading.
+    A batch that may be applied again names its ``part``, which is then
+    replaced. Once ``MERGE_PARTS`` parts have gathered, they are merged into one.
     """
-    incoming = updates.withColumn("bucket", bucket_of(spark))
-    schema = incoming.schema
-    if table_exists(spark, location):
-        check_bucket_layout(spark, location)
-        touched = incoming.select("bucket").distinct()
-        # At most one row per bucket: a bound set by configuration, not by data.
-        existing = spark.read.schema(schema).parquet(location).join(F.broadcast(touched), "bucket", "left_semi")
-        # The merge reads the files it replaces, so it is materialised first.
-        merged = latest(existing.unionByName(incoming)).checkpoint(eager=True)
-    else:
-        merged = latest(incoming)
-    write_buckets(merged, location)
-    return read_side_table(spark, location, schema)
-
-
-def write_buckets(df: DataFrame, location: str) -> None:
-    """Replace the buckets present in ``df`` at ``location``; other buckets stay.
-
-    Rows are shuffled on (bucket, salt), the salt a hash of the cell, so each
-    bucket folder gets a few files written by different tasks.
-    """
-    spark = df.sparkSession
-    splits = int(spark.conf.get(SPLITS_CONF, str(DEFAULT_SPLITS)))
-    salt = F.pmod(F.xxhash64(*[c for c in ("area_id", "key", "year") if c in df.columns]), F.lit(splits))
-    (
-        df.repartition(F.col("bucket"), salt)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(location)
-    )
+    write_part(latest(updates), location, part or f"add-{uuid.uuid4().hex}")
+    marks = _marks(spark, location)
+    if len(_current_folders(spark, location)) > MERGE_PARTS:
+        write_part(latest(read_table(spark, location, updates.schema)), location, f"upto-{marks[-1][0]}")
+    return latest(read_table(spark, location, updates.schema))
 
 
 def panel_from_sides(cases: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ Both delivery tables are read as one Structured Streaming source (a union of
 the two file streams, each row tagged with its side), so one checkpoint tracks
 what has been processed. Every micro-batch is applied with ``foreachBatch``:
 
-1. rows that fail validation are written to the quarantine table, in a folder
-   of their own per batch id, so a replayed batch overwrites its own output;
-2. valid rows are upserted into the two side tables, latest release winning.
+1. rows that fail validation are written to the quarantine table, as a part of
+   their own per batch id, so a replayed batch replaces its own output;
+2. valid rows are added to the two side tables in the same way; reading picks
+   the latest release of each cell.
 
 Both steps are idempotent, so a batch that is replayed after a stop or a lost
 executor leaves the same tables, and rows may arrive in any order: a late or
@@ -21,7 +22,7 @@ import hashlib
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -117,13 +118,12 @@ def apply_batch(
     batch = batch.persist()
     try:
         case_raw, suspect_raw = _split(batch)
-        quarantine_rows(case_raw, suspect_raw).write.mode("overwrite").parquet(
-            os.path.join(tables.quarantine, f"batch_id={batch_id}")
-        )
+        bad = quarantine_rows(case_raw, suspect_raw).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        store.write_part(bad, tables.quarantine, f"batch-{batch_id}")
         typed_cases = type_cases(case_raw)
         typed_suspects = type_suspects(suspect_raw)
-        store.upsert_latest(spark, typed_cases, tables.cases, latest_cases)
-        store.upsert_latest(spark, typed_suspects, tables.suspects, latest_suspects)
+        store.upsert_latest(spark, typed_cases, tables.cases, latest_cases, f"batch-{batch_id}")
+        store.upsert_latest(spark, typed_suspects, tables.suspects, latest_suspects, f"batch-{batch_id}")
         if not with_changes:
             return None
         changed = typed_cases.select(*SERIES_KEYS).unionByName(typed_suspects.select(*SERIES_KEYS)).distinct()
@@ -135,16 +135,15 @@ def apply_batch(
 def _side_schemas(spark: SparkSession, data_dir: str):
     cases = type_cases(bind_case_rows(spark.read.parquet(table_path(data_dir, "case_rows"))))
     suspects = type_suspects(bind_suspect_rows(spark.read.parquet(table_path(data_dir, "suspect_rows"))))
-    bucket = F.lit(0).alias("bucket")
-    return cases.select("*", bucket).schema, suspects.select("*", bucket).schema
+    return cases.schema, suspects.schema
 
 
 def panel_of(spark: SparkSession, data_dir: str, tables: StreamTables) -> DataFrame:
     """The panel as the side tables hold it now."""
     case_schema, suspect_schema = _side_schemas(spark, data_dir)
     return store.panel_from_sides(
-        store.read_side_table(spark, tables.cases, case_schema),
-        store.read_side_table(spark, tables.suspects, suspect_schema),
+        latest_cases(store.read_table(spark, tables.cases, case_schema)),
+        latest_suspects(store.read_table(spark, tables.suspects, suspect_schema)),
     )
 
 
@@ -201,42 +200,27 @@ def stream_ingest_releases(spark: SparkSession, data_dir: str, max_files_per_tri
     return panel_of(spark, data_dir, tables)
 
 
-def _curves_schema(spark: SparkSession):
-    return spark.createDataFrame(
-        [], "area_id bigint, key string, year int, value double, bucket int"
-    ).schema
+CURVES = "area_id bigint, key string, year int, value double, batch_id bigint"
 
 
-def refresh_curves(spark: SparkSession, data_dir: str, tables: StreamTables, changed: DataFrame) -> None:
-    """Recompute the curves of the changed series and replace them in the curves table.
+def latest_curves(curves: DataFrame) -> DataFrame:
+    """Of each series, the rows of the last batch that changed it."""
+    newest = F.max("batch_id").over(Window.partitionBy(*SERIES_KEYS))
+    return curves.withColumn("_newest", newest).where("batch_id = _newest").drop("_newest")
 
-    Series that no longer cover the trend range lose their curve. Only the
-    buckets that hold a changed series are rewritten.
+
+def refresh_curves(spark: SparkSession, data_dir: str, tables: StreamTables, changed: DataFrame, batch_id: int) -> None:
+    """Add the curves of the changed series to the curves table, in place of their earlier ones.
+
+    A series that does not cover the trend range gets one row without a year,
+    which takes the place of a curve it may have had.
     """
-    bucket = store.bucket_of(spark)
-    changed = changed.withColumn("bucket", bucket)
-    # At most one row per bucket: a bound set by configuration, not by data.
-    touched = F.broadcast(changed.select("bucket").distinct())
-    case_schema, suspect_schema = _side_schemas(spark, data_dir)
-    sides = [
-        store.read_or_empty(spark, location, schema).join(touched, "bucket", "left_semi").drop("bucket")
-        for location, schema in [(tables.cases, case_schema), (tables.suspects, suspect_schema)]
-    ]
-    panel = store.panel_from_sides(*sides).join(changed.select(*SERIES_KEYS), SERIES_KEYS, "left_semi")
-    fresh = trend_ops.peak_scaled(panel, "suspects", TREND_FIRST_YEAR, TREND_LAST_YEAR).withColumn("bucket", bucket)
-    schema = _curves_schema(spark)
-    if store.table_exists(spark, tables.curves):
-        kept = (
-            spark.read.schema(schema)
-            .parquet(tables.curves)
-            .join(touched, "bucket", "left_semi")
-            .join(changed.select(*SERIES_KEYS), SERIES_KEYS, "left_anti")
-        )
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
-    merged = merged.select(*schema.fieldNames()).checkpoint(eager=True)
-    store.write_buckets(merged, tables.curves)
+    panel = panel_of(spark, data_dir, tables).join(changed, SERIES_KEYS, "left_semi")
+    fresh = trend_ops.peak_scaled(panel, "suspects", TREND_FIRST_YEAR, TREND_LAST_YEAR)
+    rows = changed.join(fresh, SERIES_KEYS, "left").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    store.upsert_latest(
+        spark, rows.select("area_id", "key", "year", "value", "batch_id"), tables.curves, latest_curves, f"batch-{batch_id}"
+    )
 
 
 def stream_trend_curves(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -250,8 +234,14 @@ def stream_trend_curves(spark: SparkSession, data_dir: str, max_files_per_trigge
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changed = apply_batch(spark, batch, batch_id, tables, with_changes=True)
-        refresh_curves(spark, data_dir, tables, changed)
+        refresh_curves(spark, data_dir, tables, changed, batch_id)
 
     _run(spark, data_dir, tables, on_batch, max_files_per_trigger)
-    curves = store.read_side_table(spark, tables.curves, _curves_schema(spark))
+    curves = latest_curves(store.read_table(spark, tables.curves, CURVES)).where("year is not null").drop("batch_id")
     return trend_ops.with_mean_curve(curves, TREND_FIRST_YEAR, TREND_LAST_YEAR)
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid raw rows that the ingest stream set aside, each with its micro-batch."""
+    stream_ingest_releases(spark, data_dir)
+    return store.read_table(spark, stream_tables(spark, data_dir, "stream_panel").quarantine)
