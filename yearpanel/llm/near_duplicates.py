@@ -156,18 +156,22 @@ def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _alike(least: float):
-    """Pairs (a, b) in one block whose sketches agree in at least that share, and whose groups differ."""
+    """Pairs (a, b) in one block whose sketches agree in at least that share, and whose groups differ.
+
+    A pair that shares several buckets comes from the smallest of them only.
+    """
 
     def run(block: pa.Table) -> pa.Table:
         nodes, roots, parts = (block[c].to_numpy() for c in ("node", "root", "own"))
         sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(nodes), -1)
         left, right = np.flatnonzero(parts == block["i"][0].as_py()), np.flatnonzero(parts == block["j"][0].as_py())
+        bucket, shared = block["bucket"][0].as_py(), [frozenset(b) for b in block["shared"].to_pylist()]
         found = []
         for x in left:
             others = right[roots[right] != roots[x]]
             same = (sketches[others] == sketches[x]).mean(axis=1)
             # One byte of a coordinate agrees by chance once in 256 times.
-            near = nodes[others[same >= least]]
+            near = nodes[np.array([y for y in others[same >= least] if min(shared[x] & shared[y]) == bucket], np.int64)]
             found.append(np.stack([np.minimum(near, nodes[x]), np.maximum(near, nodes[x])]))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64)
         return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
@@ -186,7 +190,8 @@ def _pairs_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent
     parts = split.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
     rest = materialize(grouped.join(parts, "bucket"), "split-buckets")
     members = sets.withColumnRenamed("doc_id", "node").join(rest.select("node").distinct(), "node", "left_semi")
-    rest = rest.join(members.mapInArrow(_long_sketches, "node long, sketch binary"), "node")
+    shared = rest.groupBy("node").agg(F.collect_set("bucket").alias("shared"))  # at most one for each band
+    rest = rest.join(members.mapInArrow(_long_sketches, "node long, sketch binary"), "node").join(shared, "node")
     rest = rest.withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     rest = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rest = rest.withColumns({"i": F.least("own", "part"), "j": F.greatest("own", "part")})
