@@ -3,6 +3,7 @@ trips, and reading delivery files in both encodings."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -13,7 +14,7 @@ from yearpanel.operators import typing as typing_ops
 from yearpanel.plans import exports, ingest
 from yearpanel.schemas import BANDS, PANEL_COLUMNS
 from yearpanel.sources import jdbc, snapshots, store
-from yearpanel.sources.delimited import read_cases_csv, read_suspects_csv
+from yearpanel.sources.delimited import read_case_files, read_suspect_files
 
 
 def test_rerun_with_less_data_replaces_the_table(spark, data_root):
@@ -89,9 +90,13 @@ def test_delivery_files_in_both_encodings(spark, tmp_path):
     for n, pos in enumerate(band_positions):
         cells[pos] = str(n)
     _write(str(tmp_path / "R9" / "tatverdaechtige_2006.csv"), f"{suspect_header}\n{';'.join(cells)}\n", "utf-8")
-    areas = spark.createDataFrame([(9, "R9")], "area_id bigint, area_code string")
+    released = datetime.datetime(2007, 3, 1, 10)
+    deliveries = spark.createDataFrame(
+        [("R9/faelle_2006.csv", 9, released), ("R9/tatverdaechtige_2006.csv", 9, released)],
+        "path string, area_id bigint, released_at timestamp_ntz",
+    )
 
-    case_raw = read_cases_csv(spark, str(tmp_path / "R9" / "faelle_2006.csv"), areas)
+    case_raw = read_case_files(spark, str(tmp_path), deliveries)
     typed = typing_ops.type_cases(case_raw).collect()
     assert len(typed) == 1
     row = typed[0]
@@ -99,9 +104,10 @@ def test_delivery_files_in_both_encodings(spark, tmp_path):
         9, "010000", label, 2005, 1234, 12, 48.7,
     )
     assert typing_ops.failed_case_cells(case_raw).count() == 1
-    assert case_raw.first().source_file == "R9/faelle_2006.csv"
+    first = case_raw.first()
+    assert (first.source_file, first.released_at) == ("R9/faelle_2006.csv", released)
 
-    suspect_raw = read_suspects_csv(spark, str(tmp_path / "R9" / "tatverdaechtige_2006.csv"), areas)
+    suspect_raw = read_suspect_files(spark, str(tmp_path), deliveries)
     s = typing_ops.type_suspects(suspect_raw).collect()[0]
     assert (s.key, s.label, s.suspects) == ("010000", "Verdächtige – made up", 1000)
     assert [s[b] for b in BANDS] == list(range(15))

@@ -12,7 +12,7 @@ import pytest
 from tests.compare import normalized
 from yearpanel.plans import snapshots as snapshot_jobs
 from yearpanel.schemas import OBSERVATION_FIELDS
-from yearpanel.sources.snapshots import check_document
+from yearpanel.sources.snapshots import check_document, inspect_document
 
 
 def observation(year=2005, **overrides):
@@ -67,6 +67,49 @@ def test_check_document(body, kind, layout, expected):
     assert check_document(body, kind, layout) == expected
 
 
+@pytest.mark.parametrize(
+    "body,kind,layout,reason",
+    [
+        # Made-up documents, broken on purpose; each names the fault that comes first.
+        ('{"key": "1", "key": "2"}\n{"key"', "labels", "lines", "syntax"),
+        ('{"key": "1", "label": "a"} {"key": "2", "label": "b"}', "labels", "lines", "syntax"),
+        ('{"key": "1", "label": "a"}\n \n', "labels", "lines", "syntax"),
+        ('{"key": 1}\n{"key": "1", "label": "a", "label": "b"}', "labels", "lines", "repeated member"),
+        ('{"key": "1", "label": null}\n{"key": "2"}', "labels", "lines", "missing field"),
+        ('{"key": "1", "label": null}', "labels", "lines", "wrong type"),
+        ('{"label": "a", "more": [1], "key": "1"}\r\n\r\n', "labels", "lines", None),
+        (keyed({"1": [{"year": "2005"}]}), "series", "keyed", "missing field"),
+        (keyed({"1": {}}), "series", "keyed", "wrong type"),
+    ],
+)
+def test_first_reason(body, kind, layout, reason):
+    assert inspect_document(body, kind, layout)[0] == reason
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_label_lines_match_plain_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    docs = pq.read_table(os.path.join(data_dir, "line_label_snapshots.parquet")).to_pylist()
+    valid = [d for d in docs if check_document(d["body"], "labels", "lines")[0]]
+    lines = [(d, json.loads(line)) for d in valid for line in d["body"].split("\n") if line.strip()]
+    expected = [(d["doc_id"], d["area_id"], line["key"], line["label"]) for d, line in lines]
+    assert normalized(snapshot_jobs.import_label_lines(spark, data_dir).collect()) == normalized(expected)
+
+
+def test_quarantine_holds_each_broken_document_once(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    expected = []
+    for table in ("panel_snapshots", "line_label_snapshots"):
+        for d in pq.read_table(os.path.join(data_dir, f"{table}.parquet")).to_pylist():
+            reason = inspect_document(d["body"], d["kind"], d["layout"])[0]
+            if reason:
+                expected.append((d["doc_id"], d["body"], reason))
+    snapshot_jobs.import_label_snapshots(spark, data_dir)
+    got = snapshot_jobs.snapshot_quarantine(spark, data_dir).select("doc_id", "body", "reason").collect()
+    assert normalized(got) == normalized(expected)
+    assert expected
+
+
 def _plain_reading(data_dir):
     """Plain-Python import of the keyed documents, as the brute-force version."""
     docs = pq.read_table(os.path.join(data_dir, "panel_snapshots.parquet")).to_pylist()

@@ -10,15 +10,27 @@ from yearpanel.plans.labels import latest_labels
 from yearpanel.plans.series import TREND_FIRST_YEAR, TREND_LAST_YEAR
 from yearpanel.sources import snapshots as snap
 from yearpanel.sources import store
-from yearpanel.sources.tables import read_panel_snapshots
+from yearpanel.sources.tables import LINE_LABEL_SNAPSHOTS, PANEL_SNAPSHOTS, read_panel_snapshots, read_table
 
 SNAPSHOT_KEYS = ["doc_id", "key"]
 
 
-def quarantine_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Write the documents that fail to decode to the snapshot quarantine table."""
-    bad = snap.invalid_documents(docs).select("doc_id", "area_id", "kind", "layout", "written_at")
-    return store.overwrite_table(bad, store.table_location(spark, "snapshot_quarantine"))
+def quarantine_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Write the documents of ``table`` that fail to decode to the quarantine table; return them.
+
+    They replace what an earlier run set aside from the same table.
+    """
+    bad = snap.invalid_documents(read_table(spark, data_dir, table))
+    return store.write_part(bad, store.table_location(spark, "snapshot_quarantine", scope=data_dir), table)
+
+
+def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that fails to decode, with its content and the first reason."""
+    keyed, lines = store.run_together(
+        lambda: quarantine_documents(spark, data_dir, PANEL_SNAPSHOTS),
+        lambda: quarantine_documents(spark, data_dir, LINE_LABEL_SNAPSHOTS),
+    )
+    return keyed.unionByName(lines)
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +44,26 @@ def import_label_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     Documents that fail to decode are written to the quarantine table first.
     """
     docs = read_panel_snapshots(spark, data_dir)
-    quarantine_documents(spark, docs)
+    quarantine_documents(spark, data_dir, PANEL_SNAPSHOTS)
     return snap.import_labels(docs)
 
 
+def import_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label dictionaries of valid one-object-per-line documents as (doc_id, area_id, key, label) rows.
+
+    Documents that fail to decode are written to the quarantine table first.
+    """
+    quarantine_documents(spark, data_dir, LINE_LABEL_SNAPSHOTS)
+    return snap.import_label_lines(read_table(spark, data_dir, LINE_LABEL_SNAPSHOTS))
+
+
 def import_series_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of valid keyed series documents as flat panel rows.
 
     Documents that fail to decode are written to the quarantine table first.
     """
     docs = read_panel_snapshots(spark, data_dir)
-    quarantine_documents(spark, docs)
+    quarantine_documents(spark, data_dir, PANEL_SNAPSHOTS)
     return snap.import_series(docs)
 
 
@@ -53,7 +74,7 @@ def trend_curves_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     documents of either kind are quarantined and skipped.
     """
     docs = read_panel_snapshots(spark, data_dir)
-    quarantine_documents(spark, docs)
+    quarantine_documents(spark, data_dir, PANEL_SNAPSHOTS)
     rows = snap.import_series(docs)
     curves = trend_ops.peak_scaled(
         rows, "suspects", TREND_FIRST_YEAR, TREND_LAST_YEAR, series_keys=SNAPSHOT_KEYS

@@ -1,12 +1,11 @@
 """Readers for the delivered ``;``-separated files in their two encodings.
 
 Cases files are windows-1252, suspects files UTF-8; both have a header line
-and are bound by position. Each file is one delivery: ``<area_code>/<name>.csv``.
-The reader adds what the delivery itself tells: the file (``source_file``),
-its modification time as the release time (``released_at``) and the area,
-looked up by the folder name in the area register. The result has the same
-layout as the ``case_rows`` and ``suspect_rows`` tables, so every job runs on
-it unchanged.
+and are bound by position. A file does not say which area delivered it or when
+it was published, so the caller supplies a register of deliveries: ``path`` (of
+the file inside the folder), ``area_id`` and ``released_at``. The result has
+the layout of the ``case_rows`` and ``suspect_rows`` tables, so every job runs
+on it unchanged.
 
 Spark only decodes a fixed set of charsets without extra settings, so
 windows-1252 files are read as ISO-8859-1 (one code point per byte) and the
@@ -16,51 +15,59 @@ those bytes as windows-1252.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearpanel.functions.cells import decode_cp1252
 from yearpanel.schemas import CASE_RAW_COLUMNS, SUSPECT_RAW_COLUMNS
 
 # Positions held by the file itself; the rest describe the delivery.
-_CASE_FILE_COLUMNS = CASE_RAW_COLUMNS[:11]
-_SUSPECT_FILE_COLUMNS = SUSPECT_RAW_COLUMNS[:28]
-
-
-def _read(spark: SparkSession, paths: str | list[str], columns: list[str], encoding: str) -> DataFrame:
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    return (
-        spark.read.schema(schema)
-        .option("sep", ";")
-        .option("header", "true")
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select("*", "_metadata.file_path", "_metadata.file_modification_time")
-    )
+CASE_FILE_COLUMNS = CASE_RAW_COLUMNS[:11]
+SUSPECT_FILE_COLUMNS = SUSPECT_RAW_COLUMNS[:28]
 
 
-def _with_delivery(df: DataFrame, areas: DataFrame, columns: list[str], order: list[str]) -> DataFrame:
-    parts = F.split(F.col("file_path"), "/")
-    area_code = F.element_at(parts, -2)
-    with_code = df.select(
-        *columns,
-        F.concat_ws("/", area_code, F.element_at(parts, -1)).alias("source_file"),
-        F.col("file_modification_time").cast("timestamp_ntz").alias("released_at"),
-        area_code.alias("_area_code"),
+def _read(spark: SparkSession, folder: str, files: str, columns: list[str], encoding: str) -> DataFrame:
+    """All lines of the matching files below ``folder``, with the path of their file in it.
+
+    Missing and empty cells are null, quoted or not; cells beyond ``columns``
+    are dropped, and so are lines that are empty or hold only blanks.
+    """
+    lines = (
+        spark.read.schema(", ".join(f"`{c}` string" for c in columns))
+        .options(sep=";", header=True, encoding=encoding, escape='"', mode="PERMISSIVE")
+        .options(recursiveFileLookup=True, pathGlobFilter=files)
+        .csv(folder)
     )
-    register = areas.select(F.col("area_code").alias("_area_code"), "area_id")
-    joined = with_code.join(register, "_area_code", "left")
-    return joined.select(*order)
+    root = re.sub("^file:/+", "/", folder).rstrip("/") + "/"
+    # The file path is an encoded address, in which a plus stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    inside = F.substring(path, F.instr(path, root) + len(root), F.length(path))
+    return lines.select(*[F.nullif(c, F.lit("")).alias(c) for c in columns], inside.alias("source_file"))
+
+
+def _with_delivery(lines: DataFrame, deliveries: DataFrame, order: list[str]) -> DataFrame:
+    register = deliveries.select(F.col("path").alias("source_file"), "area_id", "released_at")
+    return lines.join(register, "source_file").select(*order)
+
+
+def read_case_files(spark: SparkSession, folder: str, deliveries: DataFrame, files: str = "*faelle*.csv") -> DataFrame:
+    """Delivered cases files (windows-1252) below ``folder`` as rows shaped like ``case_rows``.
 
+    Files that the register of ``deliveries`` does not name are left out.
+    """
+    lines = _read(spark, folder, files, CASE_FILE_COLUMNS, "ISO-8859-1")
+    as_bytes = {c: F.encode(c, "ISO-8859-1") for c in CASE_FILE_COLUMNS}
+    decoded = {c: decode_cp1252(b) for c, b in as_bytes.items() if c != "offence"}
+    return _with_delivery(lines.withColumns({**decoded, "offence": as_bytes["offence"]}), deliveries, CASE_RAW_COLUMNS)
 
-def read_cases_csv(spark: SparkSession, paths: str | list[str], areas: DataFrame) -> DataFrame:
-    """Cases delivery files (windows-1252) as rows shaped like ``case_rows``."""
-    raw = _read(spark, paths, _CASE_FILE_COLUMNS, "ISO-8859-1")
-    raw = raw.withColumn("offence", F.encode("offence", "ISO-8859-1"))
-    return _with_delivery(raw, areas, _CASE_FILE_COLUMNS, CASE_RAW_COLUMNS)
 
+def read_suspect_files(
+    spark: SparkSession, folder: str, deliveries: DataFrame, files: str = "*tatverdaechtige*.csv"
+) -> DataFrame:
+    """Delivered suspects files (UTF-8) below ``folder`` as rows shaped like ``suspect_rows``.
 
-def read_suspects_csv(spark: SparkSession, paths: str | list[str], areas: DataFrame) -> DataFrame:
-    """Suspects delivery files (UTF-8) as rows shaped like ``suspect_rows``."""
-    raw = _read(spark, paths, _SUSPECT_FILE_COLUMNS, "UTF-8")
-    return _with_delivery(raw, areas, _SUSPECT_FILE_COLUMNS, SUSPECT_RAW_COLUMNS)
+    Files that the register of ``deliveries`` does not name are left out.
+    """
+    return _with_delivery(_read(spark, folder, files, SUSPECT_FILE_COLUMNS, "UTF-8"), deliveries, SUSPECT_RAW_COLUMNS)

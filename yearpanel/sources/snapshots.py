@@ -62,7 +62,12 @@ OBSERVATION_SCHEMA = StructType(
 SERIES_DOCUMENT_SCHEMA = MapType(StringType(), ArrayType(OBSERVATION_SCHEMA))
 LABEL_DOCUMENT_SCHEMA = MapType(StringType(), StringType())
 
-CHECK_SCHEMA = StructType([StructField("valid", BooleanType()), StructField("n_keys", IntegerType())])
+#: Why a document fails to decode, the reason that is named first coming first.
+SYNTAX, REPEATED, MISSING, WRONG_TYPE = "syntax", "repeated member", "missing field", "wrong type"
+
+CHECK_SCHEMA = StructType(
+    [StructField("valid", BooleanType()), StructField("n_keys", IntegerType()), StructField("reason", StringType())]
+)
 
 
 # The document check runs in Python workers; ship this module's functions by
@@ -70,25 +75,8 @@ CHECK_SCHEMA = StructType([StructField("valid", BooleanType()), StructField("n_k
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _Invalid(ValueError):
-    pass
-
-
-def _unique_members(pairs):
-    members = {}
-    for name, value in pairs:
-        if name in members:
-            raise _Invalid(f"member {name!r} twice")
-        members[name] = value
-    return members
-
-
 def _reject_constant(name):
-    raise _Invalid(f"not JSON: {name}")
-
-
-def _decode(text: str):
-    return json.loads(text, object_pairs_hook=_unique_members, parse_constant=_reject_constant)
+    raise ValueError(f"not JSON: {name}")
 
 
 def _is_int(v) -> bool:
@@ -103,65 +91,91 @@ def _is_number(v) -> bool:
     return isinstance(v, float) and math.isfinite(v)
 
 
-def _valid_observation(obs) -> bool:
+def _observation_faults(obs) -> set[str]:
     if not isinstance(obs, dict):
-        return False
+        return {WRONG_TYPE}
+    faults = set()
     for name in _FIELD_NAMES:
         if name not in obs:
-            return False
-        value = obs[name]
-        if not (_is_number(value) if name == _RATE_FIELD else _is_int(value)):
-            return False
-    return True
+            faults.add(MISSING)
+        elif not (_is_number(obs[name]) if name == _RATE_FIELD else _is_int(obs[name])):
+            faults.add(WRONG_TYPE)
+    return faults
 
 
-def _valid_value(kind: str, value) -> bool:
+def _value_faults(kind: str, value) -> set[str]:
+    """Faults of one label or of one list of observations."""
     if kind == LABELS:
-        return isinstance(value, str)
-    return isinstance(value, list) and all(_valid_observation(o) for o in value)
+        return set() if isinstance(value, str) else {WRONG_TYPE}
+    if not isinstance(value, list):
+        return {WRONG_TYPE}
+    return set().union(*map(_observation_faults, value))
 
 
-def check_document(body: str | None, kind: str | None, layout: str | None) -> tuple[bool, int | None]:
-    """(valid, number of keys) of one document; the count is None when invalid."""
+def _line_faults(kind: str, line: dict) -> set[str]:
+    value = "label" if kind == LABELS else "series"
+    faults = {MISSING} if "key" not in line or value not in line else set()
+    if not isinstance(line.get("key", ""), str):
+        faults.add(WRONG_TYPE)
+    return faults | _value_faults(kind, line[value]) if value in line else faults
+
+
+def inspect_document(body: str | None, kind: str | None, layout: str | None) -> tuple[str | None, int | None]:
+    """(reason, number of keys) of one document.
+
+    The reason is None for a valid document, and the count is None for an
+    invalid one. A document without body, or of an unknown kind or layout,
+    counts as a fault of syntax.
+    """
     if body is None or kind not in (LABELS, SERIES) or layout not in (KEYED, LINES):
-        return False, None
+        return SYNTAX, None
+    faults = set()
+
+    def members(pairs):
+        found = dict(pairs)
+        if len(found) < len(pairs):
+            faults.add(REPEATED)
+        return found
+
+    texts = [body] if layout == KEYED else [line for line in body.split("\n") if line not in ("", "\r")]
+    n_keys = 0
     try:
-        if layout == KEYED:
-            doc = _decode(body)
-            if not isinstance(doc, dict):
-                return False, None
-            if not all(_valid_value(kind, v) for v in doc.values()):
-                return False, None
-            return True, len(doc)
-        value_member = "label" if kind == LABELS else "series"
-        n = 0
-        for line in body.split("\n"):
-            if not line.strip():
-                continue
-            doc = _decode(line)
-            if not isinstance(doc, dict) or not isinstance(doc.get("key"), str):
-                return False, None
-            if value_member not in doc or not _valid_value(kind, doc[value_member]):
-                return False, None
-            n += 1
-        return True, n
+        for text in texts:
+            found = json.loads(text, object_pairs_hook=members, parse_constant=_reject_constant)
+            if not isinstance(found, dict):
+                return SYNTAX, None
+            if layout == KEYED:
+                n_keys = len(found)
+                faults.update(*(_value_faults(kind, v) for v in found.values()))
+            else:
+                n_keys += 1
+                faults.update(_line_faults(kind, found))
     except (ValueError, RecursionError):
-        return False, None
+        return SYNTAX, None
+    reason = next((r for r in (REPEATED, MISSING, WRONG_TYPE) if r in faults), None)
+    return reason, None if reason else n_keys
+
+
+def check_document(body: str | None, kind: str | None, layout: str | None) -> tuple[bool, int | None]:
+    """(valid, number of keys) of one document; the count is None when invalid."""
+    reason, n_keys = inspect_document(body, kind, layout)
+    return reason is None, n_keys
 
 
 @F.pandas_udf(CHECK_SCHEMA)
 def _check_documents(body: pd.Series, kind: pd.Series, layout: pd.Series) -> pd.DataFrame:
-    results = [check_document(b, k, lay) for b, k, lay in zip(body, kind, layout)]
+    results = [inspect_document(b, k, lay) for b, k, lay in zip(body, kind, layout)]
     return pd.DataFrame(
         {
-            "valid": [r[0] for r in results],
-            "n_keys": pd.array([r[1] for r in results], dtype="Int32"),
+            "valid": [reason is None for reason, _ in results],
+            "n_keys": pd.array([n for _, n in results], dtype="Int32"),
+            "reason": pd.array([reason for reason, _ in results], dtype="string"),
         }
     )
 
 
 def document_check(body: Column | str = "body", kind: Column | str = "kind", layout: Column | str = "layout") -> Column:
-    """Struct ``(valid, n_keys)`` for each document row."""
+    """Struct ``(valid, n_keys, reason)`` for each document row."""
     return _check_documents(F.col(body) if isinstance(body, str) else body, kind, layout)
 
 
@@ -184,8 +198,9 @@ def valid_documents(docs: DataFrame, kind: str, layout: str = KEYED) -> DataFram
 
 
 def invalid_documents(docs: DataFrame) -> DataFrame:
-    """Documents that fail to decode, for quarantine."""
-    return docs.where(~document_check().getField("valid"))
+    """Documents that fail to decode, whole, with the first ``reason``."""
+    columns = ["doc_id", "area_id", "kind", "layout", "written_at", "body"]
+    return docs.select(*columns, document_check().getField("reason").alias("reason")).where("reason is not null")
 
 
 def import_labels(docs: DataFrame) -> DataFrame:
@@ -195,6 +210,17 @@ def import_labels(docs: DataFrame) -> DataFrame:
     return parsed.select("doc_id", "area_id", F.explode("_m").alias("key", "label"))
 
 
+def import_label_lines(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, area_id, key, label) from valid label documents with one object per line.
+
+    A key on several lines gives several rows.
+    """
+    valid = valid_documents(docs, LABELS, LINES)
+    lines = valid.select("doc_id", "area_id", F.explode(F.split("body", "\r?\n")).alias("_line")).where("_line <> ''")
+    parsed = lines.select("doc_id", "area_id", F.from_json("_line", "key string, label string").alias("_m"))
+    return parsed.select("doc_id", "area_id", "_m.key", "_m.label")
+
+
 def import_series(docs: DataFrame) -> DataFrame:
     """Flat panel rows (doc_id, area_id, key, year, measures...) from valid keyed series documents.
 

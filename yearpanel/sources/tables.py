@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from yearpanel.schemas import CASE_RAW_COLUMNS, SUSPECT_RAW_COLUMNS
 
+PANEL_SNAPSHOTS = "panel_snapshots"
+LINE_LABEL_SNAPSHOTS = "line_label_snapshots"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` (one Parquet dataset) under ``data_dir``."""
@@ -57,4 +60,4 @@ def read_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_panel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "panel_snapshots")
+    return read_table(spark, data_dir, PANEL_SNAPSHOTS)
