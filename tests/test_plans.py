@@ -54,6 +54,13 @@ def test_repeats_are_dropped_before_the_shuffle(spark, small_dir):
     assert plan.count("WindowGroupLimit") >= 4
 
 
+def test_jobs_shuffle_only_the_measures_they_need(spark, small_dir):
+    cells = physical_plan(series.complete_series(spark, small_dir))
+    assert "released_at" not in cells and "Window" not in cells
+    curves = physical_plan(trends.trend_curves(spark, small_dir))
+    assert "age_under_6 DESC" not in curves and "attempts DESC" not in curves
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = physical_plan(trends.trend_curves(spark, small_dir))
     case_scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "case_rows" in line][0]

@@ -47,6 +47,20 @@ def latest_suspects(typed_suspects: DataFrame) -> DataFrame:
     return latest_release(typed_suspects, SUSPECT_MEASURES)
 
 
+def latest_measures(typed: DataFrame, ranked: list[str], wanted: list[str]) -> DataFrame:
+    """The ``wanted`` measures of each cell's latest release.
+
+    ``ranked`` are the measures in the order in which they break ties. Those
+    after the last wanted one cannot change its value, so they never enter the
+    shuffle; without wanted measures the distinct cells are enough.
+    """
+    if not wanted:
+        return typed.select(*CELL_KEYS).distinct()
+    needed = ranked[: 1 + max(map(ranked.index, wanted))]
+    latest = latest_release(typed.select(*CELL_KEYS, "released_at", *needed), needed)
+    return latest.select(*CELL_KEYS, *[m for m in needed if m in wanted])
+
+
 def join_sources(cases: DataFrame, suspects: DataFrame) -> DataFrame:
     """Inner join of the two sides on (area_id, key, year) into panel rows.
 
@@ -60,9 +74,16 @@ def join_sources(cases: DataFrame, suspects: DataFrame) -> DataFrame:
     return c.join(s, CELL_KEYS, "inner").select(*PANEL_COLUMNS)
 
 
-def current_panel(typed_cases: DataFrame, typed_suspects: DataFrame) -> DataFrame:
-    """Latest valid release per cell on each side, joined one to one."""
-    return join_sources(latest_cases(typed_cases), latest_suspects(typed_suspects))
+def current_panel(typed_cases: DataFrame, typed_suspects: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Latest valid release per cell on each side, joined one to one.
+
+    ``measures`` limits the result to those measures, which makes it cheaper;
+    an empty list gives the cells alone.
+    """
+    wanted = CASE_MEASURES + SUSPECT_MEASURES if measures is None else measures
+    cases = latest_measures(typed_cases, CASE_MEASURES, [m for m in CASE_MEASURES if m in wanted])
+    suspects = latest_measures(typed_suspects, SUSPECT_MEASURES, [m for m in SUSPECT_MEASURES if m in wanted])
+    return cases.join(suspects, CELL_KEYS)
 
 
 def common_keys(typed_cases: DataFrame, typed_suspects: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ OPEN_END_YEAR = 2021
 
 def case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded cases per 100,000 inhabitants of the reporting area, per panel row."""
-    rows = panel(spark, data_dir).select("area_id", "key", "year", "cases")
+    rows = panel(spark, data_dir, measures=["cases"])
     areas = read_areas(spark, data_dir).select("area_id", "population")
     joined = rows.join(areas, "area_id", "left")
     rate = F.try_divide(F.col("cases").cast("double") * 100000.0, F.col("population").cast("double"))
@@ -35,7 +35,7 @@ def state_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     own figures and its children's sums, so the panel is computed once, and
     partial aggregation keeps a state with very many children cheap.
     """
-    p = panel(spark, data_dir).select("area_id", "key", "year", "cases", "suspects")
+    p = panel(spark, data_dir, measures=["cases", "suspects"])
     parents = read_areas(spark, data_dir).select("area_id", "parent_area_id")
     rows = p.join(parents, "area_id", "left")
     roles = F.array(
@@ -61,7 +61,7 @@ def state_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered area's year span in the panel against its registered span."""
-    spans = panel(spark, data_dir).groupBy("area_id").agg(
+    spans = panel(spark, data_dir, measures=[]).groupBy("area_id").agg(
         F.min("year").alias("panel_first"),
         F.max("year").alias("panel_last"),
         F.count_distinct("key").alias("n_series"),
@@ -87,7 +87,7 @@ def clearance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     States hold the cases of their districts and cities, so levels stay apart.
     """
-    rows = panel(spark, data_dir).where("clearance_rate is not null and cases > 0")
+    rows = panel(spark, data_dir, measures=["cases", "clearance_rate"]).where("clearance_rate is not null and cases > 0")
     levels = read_areas(spark, data_dir).select("area_id", "level")
     cases = F.col("cases").cast("double")
     weighted = F.sum(F.col("clearance_rate") * cases) / F.sum(cases)

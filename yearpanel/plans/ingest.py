@@ -67,11 +67,14 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined
 
 
-def panel(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+def panel(
+    spark: SparkSession, data_dir: str, as_of: str | None = None, measures: list[str] | None = None
+) -> DataFrame:
     """The current panel as a lazy plan: latest valid release per cell and side.
 
     With ``as_of`` only rows released up to that moment are used; the filter is
-    on a raw column and reaches the Parquet scan.
+    on a raw column and reaches the Parquet scan. ``measures`` limits the panel
+    to those measures; an empty list gives its cells alone.
     """
     cases = read_case_rows(spark, data_dir)
     suspects = read_suspect_rows(spark, data_dir)
@@ -79,7 +82,7 @@ def panel(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataF
         moment = F.lit(as_of).cast("timestamp_ntz")
         cases = cases.where(F.col("released_at") <= moment)
         suspects = suspects.where(F.col("released_at") <= moment)
-    return panel_ops.current_panel(typing_ops.type_cases(cases), typing_ops.type_suspects(suspects))
+    return panel_ops.current_panel(typing_ops.type_cases(cases), typing_ops.type_suspects(suspects), measures)
 
 
 def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +137,4 @@ def regained_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     original = F.concat(F.substring("key", 1, 1), F.substring("key", 3, 2), F.lit("000"))
     mended = raw.withColumn("key", F.when(damaged, original).otherwise(F.col("key")))
     whole = panel_ops.current_panel(typed_cases(spark, data_dir), typing_ops.type_suspects(mended))
-    return whole.join(panel(spark, data_dir).select(*panel_ops.CELL_KEYS), panel_ops.CELL_KEYS, "left_anti")
+    return whole.join(panel(spark, data_dir, measures=[]), panel_ops.CELL_KEYS, "left_anti")

@@ -19,12 +19,12 @@ from yearpanel.plans.series import complete_series_of
 def latest_labels_of(cases: DataFrame) -> DataFrame:
     """Each key's label from its latest year; ties go to the greatest text.
 
-    A NULL label loses to any text of the same year. Partial aggregation keeps
-    one candidate per key and task before the shuffle, so the all-offences key
-    costs no more than any other.
+    A NULL label loses to any text of the same year. Repeats go first, in a
+    hash aggregate; the maximum, which sorts its rows, then sees the few
+    distinct labels of each key and year only.
     """
     best = F.max(F.struct(F.col("year"), F.col("label")))
-    return cases.groupBy("key").agg(best.alias("_best")).select("key", F.col("_best.label").alias("label"))
+    return cases.select("key", "year", "label").distinct().groupBy("key").agg(best.alias("_best")).select("key", F.col("_best.label").alias("label"))
 
 
 def latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,6 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly complete series with the current label of their key, sorted by key."""
-    series = complete_series_of(panel(spark, data_dir)).select("area_id", "key")
+    series = complete_series_of(panel(spark, data_dir, measures=[])).select("area_id", "key")
     labels = latest_labels(spark, data_dir)
     return series.join(labels, "key", "left").select("area_id", "key", "label").orderBy("key", "area_id")

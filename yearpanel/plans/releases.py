@@ -54,7 +54,8 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revisions(typed: DataFrame, source: str, total: str) -> DataFrame:
-    distinct_rows = typed.distinct()
+    # Partitioned by cell, equal rows meet already, and the window needs no second shuffle.
+    distinct_rows = typed.repartition(*CELL_KEYS).distinct()
     w = Window.partitionBy(*CELL_KEYS).orderBy("released_at", total)
     with_previous = distinct_rows.select(
         *CELL_KEYS,

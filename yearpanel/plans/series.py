@@ -34,12 +34,12 @@ def covering_series_of(panel_df: DataFrame) -> DataFrame:
 
 def complete_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series whose years are exactly 1993-2021, as the export requires."""
-    return complete_series_of(panel(spark, data_dir))
+    return complete_series_of(panel(spark, data_dir, measures=[]))
 
 
 def covering_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with every year 2005-2017 (extra years allowed) and their span."""
-    return covering_series_of(panel(spark, data_dir))
+    return covering_series_of(panel(spark, data_dir, measures=[]))
 
 
 def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
     The panel holds one row per (area, key, year), so plain counts are year
     counts and no distinct aggregation (with its row expansion) is needed.
     """
-    per_series = panel(spark, data_dir).groupBy("area_id", "key").agg(
+    per_series = panel(spark, data_dir, measures=[]).groupBy("area_id", "key").agg(
         F.min("year").alias("_first"),
         F.max("year").alias("_last"),
         F.count(F.lit(1)).alias("_years"),
@@ -75,7 +75,7 @@ def series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     and whether it passes the export filter (exact years) and the trend filter
     (covering years). A single aggregate per series over the panel.
     """
-    per_series = panel(spark, data_dir).groupBy("area_id", "key").agg(
+    per_series = panel(spark, data_dir, measures=[]).groupBy("area_id", "key").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count(F.lit(1)).alias("n_years"),
@@ -102,17 +102,17 @@ def series_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years missing strictly inside each series' span."""
-    return series_ops.series_gaps(panel(spark, data_dir))
+    return series_ops.series_gaps(panel(spark, data_dir, measures=[]))
 
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: how many series, areas and wildcard series the panel holds."""
-    return series_ops.year_coverage(panel(spark, data_dir))
+    return series_ops.year_coverage(panel(spark, data_dir, measures=[]))
 
 
 def lookup_series(spark: SparkSession, data_dir: str, key: str = LOOKUP_KEY) -> DataFrame:
     """Suspect counts 2005-2017 of ``key`` in every area where it covers the trend range."""
-    matching = series_ops.drop_wildcard_keys(series_ops.lookup_series(panel(spark, data_dir), key))
+    matching = series_ops.drop_wildcard_keys(series_ops.lookup_series(panel(spark, data_dir, measures=["suspects"]), key))
     rows = series_ops.clip_years(matching, TREND_FIRST_YEAR, TREND_LAST_YEAR)
     w = Window.partitionBy("area_id", "key")
     covered = F.size(F.collect_set("year").over(w))

@@ -21,7 +21,7 @@ def _cell_counts(typed: DataFrame, name: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows per side, rejected rows, joined rows, panel rows, common keys, complete series.
 
-    Everything but the row counts follows from the number of valid rows per
+    Everything but the number of all rows follows from the number of valid rows per
     cell (area, key, year) on each side: the raw pairing has n_cases x
     n_suspects rows per cell, the panel one row per cell present on both
     sides. So the report needs one partial aggregate per side, one join of
@@ -30,24 +30,16 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     case_raw = read_case_rows(spark, data_dir)
     suspect_raw = read_suspect_rows(spark, data_dir)
-    case_valid = typing_ops.case_row_valid()
-    suspect_valid = typing_ops.suspect_row_valid()
-    row_counts = [
-        case_raw.agg(
-            F.count_if(case_valid).alias("case_rows_valid"),
-            F.count_if(~case_valid).alias("_case_rejected"),
-        ),
-        suspect_raw.agg(
-            F.count_if(suspect_valid).alias("suspect_rows_valid"),
-            F.count_if(~suspect_valid).alias("_suspect_rejected"),
-        ),
-    ]
+    # Counting all rows needs no column of the tables.
+    row_counts = [case_raw.agg(F.count("*").alias("_case_rows")), suspect_raw.agg(F.count("*").alias("_suspect_rows"))]
     cells = _cell_counts(typing_ops.type_cases(case_raw), "_n_cases").join(
         _cell_counts(typing_ops.type_suspects(suspect_raw), "_n_suspects"), CELL_KEYS, "full_outer"
     )
     both = F.col("_n_cases").isNotNull() & F.col("_n_suspects").isNotNull()
     years_both = F.when(both, F.col("year"))
     per_series = cells.groupBy(*SERIES_KEYS).agg(
+        F.sum("_n_cases").alias("_valid_cases"),
+        F.sum("_n_suspects").alias("_valid_suspects"),
         F.count_if(both).alias("_panel_rows"),
         F.sum(F.when(both, F.col("_n_cases") * F.col("_n_suspects"))).alias("_joined_rows"),
         F.max(F.col("_n_cases").isNotNull()).alias("_has_cases"),
@@ -62,6 +54,8 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("_panel_rows") == EXPORT_LAST_YEAR - EXPORT_FIRST_YEAR + 1)
     )
     series_counts = per_series.agg(
+        F.coalesce(F.sum("_valid_cases"), F.lit(0)).alias("case_rows_valid"),
+        F.coalesce(F.sum("_valid_suspects"), F.lit(0)).alias("suspect_rows_valid"),
         F.coalesce(F.sum("_joined_rows"), F.lit(0)).cast("bigint").alias("joined_rows"),
         F.coalesce(F.sum("_panel_rows"), F.lit(0)).cast("bigint").alias("panel_rows"),
         F.count_if(F.col("_has_cases") & F.col("_has_suspects")).alias("common_keys"),
@@ -74,7 +68,9 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.select(
         "case_rows_valid",
         "suspect_rows_valid",
-        (F.col("_case_rejected") + F.col("_suspect_rejected")).alias("rows_rejected"),
+        (F.col("_case_rows") + F.col("_suspect_rows") - F.col("case_rows_valid") - F.col("suspect_rows_valid")).alias(
+            "rows_rejected"
+        ),
         "joined_rows",
         "panel_rows",
         "common_keys",

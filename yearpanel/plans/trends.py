@@ -16,7 +16,7 @@ LO, HI = TREND_FIRST_YEAR, TREND_LAST_YEAR
 
 def suspect_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak-scaled suspect curves of the covering series, without the mean."""
-    return trend_ops.peak_scaled(panel(spark, data_dir), "suspects", LO, HI)
+    return trend_ops.peak_scaled(panel(spark, data_dir, measures=["suspects"]), "suspects", LO, HI)
 
 
 def trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def trend_curves_for_range(
     spark: SparkSession, data_dir: str, measure: str = "clearance_rate", lo: int = 1988, hi: int = 1997
 ) -> DataFrame:
     """Peak-scaled curves and their yearly mean for any measure and range of years."""
-    return trend_ops.trend_curves(panel(spark, data_dir), measure, lo, hi)
+    return trend_ops.trend_curves(panel(spark, data_dir, measures=[measure]), measure, lo, hi)
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def trend_curves_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_year_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest year in which each covering series reaches its 2005-2017 peak."""
-    return trend_ops.peak_year(panel(spark, data_dir), "suspects", LO, HI)
+    return trend_ops.peak_year(panel(spark, data_dir, measures=["suspects"]), "suspects", LO, HI)
 
 
 def series_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def approx_series_count(spark: SparkSession, data_dir: str, lg_k: int = 14) -> D
     about 0.8% at lg_k=14, so within 2% with over 95% probability). Each task
     builds a compact sketch; only sketches cross the shuffle.
     """
-    p = panel(spark, data_dir)
+    p = panel(spark, data_dir, measures=[])
     series_id = F.xxhash64("area_id", "key")
     return p.agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(series_id, lg_k)).alias("series_estimate"),
@@ -128,7 +128,7 @@ def approx_series_count(spark: SparkSession, data_dir: str, lg_k: int = 14) -> D
 
 def age_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age structure of all suspects per year from the all-offences rows."""
-    rows = panel(spark, data_dir).where(F.col("key") == ALL_OFFENCES_KEY)
+    rows = panel(spark, data_dir, measures=["suspects", *BANDS]).where(F.col("key") == ALL_OFFENCES_KEY)
     totals = rows.groupBy("year").agg(
         F.sum("suspects").alias("_total"),
         *[F.sum(b).alias(b) for b in BANDS],
