@@ -51,16 +51,6 @@ def _all_valid(checks: list[tuple[str, Column]]) -> Column:
     return condition
 
 
-def case_row_valid() -> Column:
-    """True for a cases row that types cleanly (never NULL)."""
-    return _all_valid(case_checks())
-
-
-def suspect_row_valid() -> Column:
-    """True for a suspects row that types cleanly (never NULL)."""
-    return _all_valid(suspect_checks())
-
-
 def type_cases(raw: DataFrame) -> DataFrame:
     """Valid cases rows with decoded labels and parsed counts and rate.
 
