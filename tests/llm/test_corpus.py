@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from yearpanel.llm.encoding import default_tokenizer
-from yearpanel.llm.fingerprints import likeness, with_fingerprint, with_next_text
+from yearpanel.llm.fingerprints import as_text, likeness, with_fingerprint, with_next_text
 from yearpanel.llm.language import fit_languages, identify_language
 from yearpanel.llm.mixing import Mix, leaf_budgets, mix_documents
 from yearpanel.llm.near_duplicates import Likeness, near_duplicates
@@ -165,6 +165,21 @@ def test_fingerprints_follow_the_text(spark):
     assert with_next_text(odd_documents(spark)).count() == 8 and with_next_text(empty_documents(spark)).count() == 0
 
 
+def test_long_texts_keep_every_anchor_in_its_place(spark):
+    words = [f"w{i}" for i in range(6_000)]
+    other = [f"v{i}" for i in range(6_000)]
+    texts = [(1, " ".join(words)), (2, " ".join([*other, *words[:40]])), (3, " ".join(words[:40]))]
+    docs = with_fingerprint(spark.createDataFrame(texts, DOCS), "text", "own")
+    prints = {r.doc_id: r.own for r in docs.collect()}
+    assert len(prints[1]) == 6_000 - 4 and prints[1][:36] == prints[2][6_000:] == prints[3]
+    sets = {k: {h for h in v if h is not None} for k, v in prints.items()}
+    assert len(sets[1]) > 2_500
+    pair = docs.where("doc_id = 1").select(F.col("own").alias("a")).crossJoin(docs.where("doc_id = 2").select(F.col("own").alias("b")))
+    found = pair.select(likeness(F.col("a"), F.col("b")), as_text(F.col("a"))).first()
+    assert found[0] == len(sets[1] & sets[2]) / len(sets[1] | sets[2]) > 0
+    assert found[1] == "".join("-" if h is None else f"{h:08x}" for h in prints[1])
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([(["a", "x"], 10, 1), (["a", "y"], 1_000, 1), (["b", "x"], 1_000, 1)], "path array<string>, tokens long, docs long")
     found = leaf_budgets(leaves, ["one", "two"], Mix(budget=400, epochs=2))

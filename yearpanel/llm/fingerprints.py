@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN, PAIRS = 5, 4
-#: Anchors kept in a fingerprint: those with the smallest hashes over the whole text.
-KEPT = 256
 
 
 def _words(text: Column) -> Column:
@@ -46,28 +44,23 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds ``name``: the distinct anchors of column ``text`` with the smallest 32-bit hashes, rising."""
+    """Adds ``name``: all anchors of column ``text`` as 32-bit hashes in their places, null for other runs."""
     found = with_anchors(docs, text, name)
-    short = F.transform(F.filter(name, lambda h: h.isNotNull()), lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF)))
-    return found.withColumn(name, F.slice(F.sort_array(F.array_distinct(short)), 1, KEPT))
+    return found.withColumn(name, F.transform(name, lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF))))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as text: eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    """A fingerprint as text: eight hexadecimal digits for each anchor, a dash for each other run."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 8, "0")), "", "-"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common anchors (Jaccard) of two fingerprints: exact for short texts, else an estimate.
+    """Share of common anchors (Jaccard) among all distinct anchors of two fingerprints.
 
-    The smallest hashes of both texts together are a fair sample of all their
-    anchors. Two empty fingerprints are alike.
+    Two empty fingerprints are alike.
     """
-    both = F.array_union(a, b)
-    whole = (F.size(a) < KEPT) & (F.size(b) < KEPT)
-    sample = F.when(whole, both).otherwise(F.slice(F.sort_array(both), 1, KEPT))
-    common = F.size(F.array_intersect(sample, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, F.lit(1.0)).otherwise(common / F.size(sample))
+    common, every = (F.size(F.array_compact(both)) for both in (F.array_intersect(a, b), F.array_union(a, b)))
+    return F.when(every == 0, F.lit(1.0)).otherwise(common / every)
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
