@@ -180,6 +180,15 @@ def test_long_texts_keep_every_anchor_in_its_place(spark):
     assert found[1] == "".join("-" if h is None else f"{h:08x}" for h in prints[1])
 
 
+def test_short_texts_differ_from_each_other_and_from_none(spark):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(WORDS, 5 + i % 3, replace=False)) for i in range(60)]
+    docs = with_fingerprint(spark.createDataFrame([*enumerate(texts), (60, "")], DOCS), "text", "own")
+    prints = [tuple(r.own) for r in docs.orderBy("doc_id").collect()]
+    assert all(any(h is not None for h in p) for p in prints[:60]) and prints[60] == ()
+    assert len(set(prints)) == 61
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([(["a", "x"], 10, 1), (["a", "y"], 1_000, 1), (["b", "x"], 1_000, 1)], "path array<string>, tokens long, docs long")
     found = leaf_budgets(leaves, ["one", "two"], Mix(budget=400, epochs=2))

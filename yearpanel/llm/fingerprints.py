@@ -28,7 +28,8 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Adds ``name``: for each run of words in column ``text``, its hash if it is an anchor, else null.
 
     The place in the list is the place in the text, so anchors of two texts can
-    be matched by position. Fewer words than a run make one anchor, no words none.
+    be matched by position. A text in which no run is an anchor is one as a whole;
+    only a text without words has none.
     """
     hashes, pairs, lowest = "_word_hashes", "_pair_hashes", "_lowest_pairs"
     steps = docs.withColumn(hashes, F.transform(_words(F.coalesce(F.col(text), F.lit(""))), lambda w: F.xxhash64(w)))
@@ -39,8 +40,9 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     ends = F.zip_with(pairs, _shifted(F.col(pairs), PAIRS - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     ends = F.zip_with(ends, lowest, lambda e, m: F.when((e["a"] == m) | (e["b"] == m), F.xxhash64(e["a"], e["b"], m)))
     whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
-    runs = F.when(F.size(hashes) >= RUN, F.slice(ends, F.lit(1), F.greatest(F.size(hashes) - RUN + 1, F.lit(1)))).otherwise(whole)
-    return steps.withColumn(name, runs).drop(hashes, pairs, lowest)
+    steps = steps.withColumn(name, F.slice(ends, F.lit(1), F.greatest(F.size(hashes) - RUN + 1, F.lit(0))))
+    found = F.when(F.exists(name, lambda h: h.isNotNull()), F.col(name)).otherwise(whole)
+    return steps.withColumn(name, found).drop(hashes, pairs, lowest)
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
