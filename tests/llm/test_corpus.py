@@ -189,6 +189,14 @@ def test_short_texts_differ_from_each_other_and_from_none(spark):
     assert len(set(prints)) == 61
 
 
+def test_anchors_depend_on_each_of_their_words(spark):
+    rng = np.random.default_rng(7)
+    runs = [list(rng.choice(WORDS, 5, replace=False)) for _ in range(40)]
+    texts = [" ".join([*r[:k], "other", *r[k + 1 :]]) if k < 5 else " ".join(r) for r in runs for k in range(6)]
+    docs = with_fingerprint(spark.createDataFrame([*enumerate(texts)], DOCS), "text", "own")
+    assert docs.select("own").distinct().count() == len(texts)
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([(["a", "x"], 10, 1), (["a", "y"], 1_000, 1), (["b", "x"], 1_000, 1)], "path array<string>, tokens long, docs long")
     found = leaf_budgets(leaves, ["one", "two"], Mix(budget=400, epochs=2))

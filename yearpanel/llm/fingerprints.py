@@ -38,7 +38,9 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     steps = steps.withColumn(lowest, F.zip_with(pairs, _shifted(F.col(pairs), 1), lambda a, b: F.least(a, b)))
     steps = steps.withColumn(lowest, F.zip_with(lowest, _shifted(F.col(lowest), 2), lambda a, b: F.least(a, b)))
     ends = F.zip_with(pairs, _shifted(F.col(pairs), PAIRS - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    ends = F.zip_with(ends, lowest, lambda e, m: F.when((e["a"] == m) | (e["b"] == m), F.xxhash64(e["a"], e["b"], m)))
+    ends = F.zip_with(ends, lowest, lambda e, m: F.when((e["a"] == m) | (e["b"] == m), F.xxhash64(e["a"], e["b"])))
+    # The pairs at the ends leave out the word in the middle.
+    ends = F.zip_with(ends, _shifted(F.col(hashes), RUN // 2), lambda e, w: F.when(e.isNotNull(), F.xxhash64(e, w)))
     whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
     steps = steps.withColumn(name, F.slice(ends, F.lit(1), F.greatest(F.size(hashes) - RUN + 1, F.lit(0))))
     found = F.when(F.exists(name, lambda h: h.isNotNull()), F.col(name)).otherwise(whole)
