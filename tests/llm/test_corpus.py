@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -197,6 +198,20 @@ def test_anchors_depend_on_each_of_their_words(spark):
     assert docs.select("own").distinct().count() == len(texts)
 
 
+def test_one_far_off_id_leaves_the_next_texts_to_many_tasks(spark):
+    n, far = 20_000, 10**12
+    ids = spark.range(n).union(spark.range(far, far + 1))
+    docs = ids.select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else small partitions are put together
+    try:
+        rows = with_next_text(docs).select("doc_id", "next_text", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert {r.doc_id: int(r.next_text) for r in rows} == {i: i + 1 for i in range(n - 1)} | {n - 1: far, far: 0}
+    assert max(Counter(r.task for r in rows).values()) < n * 0.75
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([(["a", "x"], 10, 1), (["a", "y"], 1_000, 1), (["b", "x"], 1_000, 1)], "path array<string>, tokens long, docs long")
     found = leaf_budgets(leaves, ["one", "two"], Mix(budget=400, epochs=2))

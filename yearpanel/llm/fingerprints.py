@@ -7,6 +7,7 @@ an anchor depends on its own words alone, so an edit moves no anchor elsewhere.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,15 +72,18 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``next_text``, the text of the following document.
 
     Documents follow by doc_id, then text; the first follows the last. They are
-    dealt out in blocks of neighbouring ids, so the order needs one shuffle and
-    no task holds more than a block. Rows without doc_id have no successor
-    beyond their own kind; the last of them gets an empty text.
+    dealt out in blocks of neighbouring ids with about as many documents each,
+    however the ids are spread, so the order needs one shuffle of the texts.
+    Rows without doc_id have no successor beyond their own kind; the last of
+    them gets an empty text.
     """
-    span = docs.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("doc_id").alias("n")).first()
-    rows = max(512, int((span["n"] or 1) ** 0.5))
-    width = max(1, ((span["b"] or 0) - (span["a"] or 0)) * rows // max(span["n"], 1))
-    block = F.floor(F.col("doc_id") / F.lit(width)) if width < 2**52 else F.lit(0).cast("long")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), block.alias("block"))
+    span = docs.agg(F.min("doc_id").alias("a"), F.count("doc_id").alias("n")).first()
+    blocks = span["n"] // max(512, int(span["n"] ** 0.5))
+    shares = [i / blocks for i in range(1, blocks)]
+    bounds = sorted(set(docs.approxQuantile("doc_id", shares, 1 / (4 * blocks)))) if shares else [0.0]
+    splits = [-float("inf"), *bounds, float("inf")]
+    dealt = Bucketizer(splits=splits, inputCol="doc_id", outputCol="block", handleInvalid="keep").transform(docs)
+    texts = dealt.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "block")
 
     # One light row per block: which document starts the next one.
     firsts = texts.where("doc_id is not null").groupBy("block").agg(F.min("doc_id").alias("id"))
