@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -56,29 +57,31 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._words = Remembered(self._whole, remembered)
+        self._words = Remembered(self.encode_whole, remembered)
         self._pieces = Remembered(self._piece, remembered)
         self._by_piece = all(
-            self._whole(p) == b"".join(self._piece(x) for x in p.split()) for p in _PROBES
+            self.encode_whole(p) == b"".join(self._piece(x) for x in p.split()) for p in _PROBES
         )
 
-    def _whole(self, text: str) -> bytes:
+    def encode_whole(self, text: str) -> bytes:
+        """Ids of ``text`` from the tokenizer in one go, with nothing remembered."""
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.asarray(ids, dtype="<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
         word = piece.rstrip(_ENDINGS)
-        # Python lower-cases a capital sigma by its place in the word.
-        if word.isalpha() and "Σ" not in word:
+        # Python lower-cases a capital sigma by its place in the word. Some letters
+        # turn into a letter and a loose mark, which then joins the marks after them.
+        if word.isalpha() and "Σ" not in word and unicodedata.normalize("NFC", word.lower()).isalpha():
             return self._words[word.lower()] + (self._words[piece[len(word) :]] if word != piece else b"")
-        return self._whole(piece)
+        return self.encode_whole(piece)
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; a missing text is empty."""
         if not text:
             return b""
         if not self._by_piece or _SEPARATOR_CONTROLS.search(text):
-            return self._whole(text)
+            return self.encode_whole(text)
         self._pieces.forget()
         self._words.forget()
         return b"".join(map(self._pieces.__getitem__, text.split()))
