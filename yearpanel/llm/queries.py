@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearpanel.llm.chunk_reuse import decode_documents, encode_documents
 from yearpanel.llm.encoding import default_tokenizer
 from yearpanel.llm.fingerprints import as_text, likeness, with_fingerprint, with_next_text
+from yearpanel.llm.infilling import infill, restored
 from yearpanel.llm.language import fit_languages, identify_language
+from yearpanel.llm.lexical_search import search_documents
 from yearpanel.llm.mixing import Mix, mix_documents, word_count
 from yearpanel.llm.near_duplicates import Likeness, near_duplicates
 from yearpanel.llm.neighbours import nearest_neighbours
@@ -144,3 +147,34 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_documents(_table(spark, data_dir, "documents"), mixture_levels(), TARGET)
     length = mixture_levels()["length"].alias("length")
     return mixed.select("doc_id", "epoch", length, "lang", "source", word_count(F.col("text")).alias("n_tokens"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode its ids again; both results as digests."""
+    path = default_tokenizer(WORD_TOKENIZER)
+    found = decode_documents(encode_documents(_table(spark, data_dir, "documents"), path), path)
+    return found.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents most relevant to each benchmark item."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut and reorder every document for infilling, and put the text together again; texts as digests."""
+    made = infill(_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
