@@ -49,15 +49,6 @@ def test_per_key_tables(spark, data_root, tmp_path):
         spark.conf.set(store.TABLES_DIR_CONF, previous)
 
 
-@pytest.mark.parametrize("key,ok", [("100000", True), ("------", True), ("1**05", True), ("a`b", False), ("x;drop", False)])
-def test_key_table_names(key, ok):
-    if ok:
-        assert jdbc.key_table_name(key) == f'"{key}"'
-    else:
-        with pytest.raises(ValueError):
-            jdbc.key_table_name(key)
-
-
 def test_snapshot_round_trip(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     p = ingest.panel(spark, data_dir)
@@ -138,24 +129,3 @@ def test_nest_and_flatten_are_inverse(spark, data_root):
     assert normalized(flat.select(*PANEL_COLUMNS).collect()) == normalized(p.collect())
     years = nested.select(F.col("series.year").alias("y")).collect()
     assert all(r.y == sorted(r.y) for r in years)
-
-
-def test_jdbc_writers_without_a_database(spark, data_root, monkeypatch):
-    from pyspark.sql.readwriter import DataFrameWriter
-
-    calls = []
-
-    def fake_jdbc(self, url, table, mode=None, properties=None):
-        calls.append((url, table, properties))
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_jdbc)
-    # A made-up address and credentials for the test; nothing is contacted.
-    url, props = "jdbc:made-up://nowhere/db", {"user": "made-up", "password": "made-up"}
-    rows = exports.complete_series_rows(ingest.panel(spark, os.path.join(data_root, "sf0.01")))
-    jdbc.write_table(rows, url, "complete_series", props, column_types="key VARCHAR(64)")
-    written = jdbc.write_table_per_key(rows, url, props)
-    keys = sorted(r.key for r in rows.select("key").distinct().collect())
-    assert written == keys
-    assert calls[0][1] == "complete_series"
-    assert sorted(c[1] for c in calls[1:]) == sorted(f'"{k}"' for k in keys)
-    assert all(c[0] == url and c[2] == props for c in calls)

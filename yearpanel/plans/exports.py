@@ -1,9 +1,8 @@
 """Export jobs: publish the exactly complete series, and write panel snapshots.
 
-Database exports take the JDBC address and credentials from the session
-(``spark.yearpanel.jdbc.url``, ``.user``, ``.password``, ``.driver``), which the
-caller sets. Without an address, the same rows are published as Parquet tables
-under the output folder, so the job still produces its tables.
+The complete series go either to Parquet tables under the output folder, or to
+a database whose address and credentials the caller sets in the session
+(``spark.yearpanel.jdbc.url``, ``.user``, ``.password``, ``.driver``).
 """
 
 from __future__ import annotations
@@ -23,17 +22,13 @@ from yearpanel.sources.snapshots import KEYED, LABELS, SERIES, nest_series
 JDBC_PREFIX = "spark.yearpanel.jdbc."
 
 
-def jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]] | None:
-    """(url, properties) from the session, or None when no database is configured."""
+def jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """(url, properties) of the database that the session names."""
     url = spark.conf.get(JDBC_PREFIX + "url", None)
     if not url:
-        return None
-    properties = {}
-    for name in ["user", "password", "driver"]:
-        value = spark.conf.get(JDBC_PREFIX + name, None)
-        if value:
-            properties[name] = value
-    return url, properties
+        raise RuntimeError(f"no database: set {JDBC_PREFIX}url, or export to Parquet tables")
+    set_here = {name: spark.conf.get(JDBC_PREFIX + name, None) for name in ("user", "password", "driver")}
+    return url, {name: value for name, value in set_here.items() if value}
 
 
 def complete_series_rows(panel_df: DataFrame) -> DataFrame:
@@ -56,37 +51,22 @@ def complete_series_rows(panel_df: DataFrame) -> DataFrame:
 
 
 def export_complete_series(spark: SparkSession, data_dir: str, table: str = "complete_series") -> DataFrame:
-    """Replace the content of one table with the complete series; return the rows written."""
-    rows = complete_series_rows(panel(spark, data_dir))
-    target = jdbc_target(spark)
-    if target is None:
-        return store.overwrite_table(rows, store.table_location(spark, table))
-    url, properties = target
-    written = rows.checkpoint(eager=True)
-    longest = written.agg(F.max(F.length("key"))).first()[0]
-    jdbc.write_table(written, url, table, properties, column_types=f"key VARCHAR({max(longest or 1, 64)})")
-    return written
+    """Replace the content of one Parquet table with the complete series; return the rows written."""
+    return store.overwrite_table(complete_series_rows(panel(spark, data_dir)), store.table_location(spark, table))
 
 
 def export_complete_series_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each key's complete series to a table of its own, named after the key.
+    """Publish each key's complete series as a Parquet table of its own, named after the key.
 
-    Without a database the tables are the key folders of one Parquet dataset,
-    written in a single job; folders of keys not in this run are left as
-    they are. Returns the rows written, with their key.
+    The tables are the key folders of one dataset, written in a single job;
+    folders of keys not in this run are left as they are. Returns the rows
+    written, with their key.
     """
-    rows = complete_series_rows(panel(spark, data_dir))
-    target = jdbc_target(spark)
-    if target is not None:
-        url, properties = target
-        written = rows.checkpoint(eager=True)
-        jdbc.write_table_per_key(written, url, properties)
-        return written
     location = store.table_location(spark, "complete_series_by_key")
     # Range partitioning keeps small keys together and splits a key with very
     # many series (the all-offences key) over several tasks and files. Its
     # sampling pass reads the checkpoint instead of recomputing the panel.
-    rows = rows.checkpoint(eager=True)
+    rows = complete_series_rows(panel(spark, data_dir)).checkpoint(eager=True)
     (
         rows.repartitionByRange("key", "area_id", "year")
         .sortWithinPartitions("key", "area_id", "year")
@@ -98,6 +78,34 @@ def export_complete_series_per_key(spark: SparkSession, data_dir: str) -> DataFr
     return rows
 
 
+def export_complete_series_to_database(spark: SparkSession, data_dir: str, table: str = "complete_series") -> DataFrame:
+    """Replace one database table by the complete series in a single step; return the rows written."""
+    url, properties = jdbc_target(spark)
+    rows = store.overwrite_table(complete_series_rows(panel(spark, data_dir)), store.table_location(spark, table))
+    longest = rows.agg(F.max(F.length("key"))).first()[0]
+    jdbc.publish({table: rows}, url, properties, column_types=f"key VARCHAR({max(longest or 1, 64)})")
+    return rows
+
+
+def export_complete_series_per_key_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a database table per key by that key's complete series, all in a single step.
+
+    Tables have the other panel columns, sorted by area and year. Those of keys
+    without complete series stay as they are. Only the keys, a fixed
+    catalogue, reach the driver. Returns the rows written, with their key.
+    """
+    url, properties = jdbc_target(spark)
+    folder = store.fresh_folder(spark, "complete_series_by_key")
+    rows = complete_series_rows(panel(spark, data_dir))
+    # Each table's write then reads the files of its key alone.
+    rows.withColumn("_key", F.col("key")).write.partitionBy("_key").parquet(folder)
+    written = spark.read.schema(rows.schema.add("_key", "string")).parquet(folder)
+    keys = sorted(r.key for r in written.select("key").distinct().collect())
+    frames = {key: written.where(F.col("_key") == key).drop("key", "_key").orderBy("area_id", "year") for key in keys}
+    jdbc.publish(frames, url, properties)
+    return written.drop("_key")
+
+
 def snapshot_documents(panel_df: DataFrame, labels: DataFrame) -> DataFrame:
     """Keyed snapshot documents per area: one series document and one label document.
 

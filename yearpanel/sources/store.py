@@ -53,6 +53,11 @@ def table_location(spark: SparkSession, name: str, scope: str | None = None) ->
     return os.path.join(root, name)
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder under the output root that no other run uses."""
+    return os.path.join(tables_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def _file_system(spark: SparkSession, location: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
