@@ -11,10 +11,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from yearpanel.plans import areas, exports, ingest, labels, releases, series, snapshots, summary, trends
+from yearpanel.plans import areas, exports, history, ingest, labels, releases, series, snapshots, summary, trends
 from yearpanel.streaming import releases as streams
 
-JOB_MODULES = [ingest, summary, releases, labels, series, trends, areas, snapshots, exports, streams]
+JOB_MODULES = [ingest, history, summary, releases, labels, series, trends, areas, snapshots, exports, streams]
 
 
 def find_job(name: str):

@@ -97,3 +97,39 @@ def year_coverage(panel: DataFrame) -> DataFrame:
         F.count_distinct("area_id").alias("n_areas"),
         F.count(F.when(has_wildcard("key"), F.lit(1))).alias("n_wildcard"),
     )
+
+
+def _median(sorted_values: Column) -> Column:
+    """Median of a sorted array; the mean of the middle two if their number is even."""
+    n = F.size(sorted_values)
+    at = lambda i: F.get(sorted_values, F.floor(i).cast("int"))
+    return (at((n - 1) / 2) + at(n / 2)) / 2
+
+
+def implausible_values(panel: DataFrame, measures: list[str], reach: int = 3, fewest: int = 3, times: float = 8.0) -> DataFrame:
+    """Values far apart from those of the neighbouring years, one row per measure and panel row.
+
+    The neighbours of a row are those of its series up to ``reach`` years away.
+    ``expected`` is their median and ``spread`` the median of their distances
+    from it, at least 1. Rows with fewer than ``fewest`` neighbours are not judged.
+
+    One window over the series holds the neighbours of all measures, at most
+    two for each year of reach.
+    """
+    near = Window.partitionBy(*SERIES_KEYS).orderBy(F.col("year").cast("long")).rangeBetween(-reach, reach)
+    rows = panel.select(*SERIES_KEYS, "year", *measures, F.collect_list(F.struct("year", *measures)).over(near).alias("_near"))
+    others = F.filter("_near", lambda r: r["year"] != F.col("year"))
+    judged = rows.withColumn("_near", others).where(F.size("_near") >= fewest)
+    per_measure = F.array(
+        *[
+            F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.sort_array(F.col(f"_near.{m}").cast("array<double>")).alias("near"))
+            for m in measures
+        ]
+    )
+    single = judged.select(*SERIES_KEYS, "year", F.inline(per_measure)).withColumn("expected", _median(F.col("near")))
+    distances = F.sort_array(F.transform("near", lambda v: F.abs(v - F.col("expected"))))
+    return (
+        single.withColumn("spread", F.greatest(_median(distances), F.lit(1.0)))
+        .where(F.abs(F.col("value") - F.col("expected")) > times * F.col("spread"))
+        .select("measure", *SERIES_KEYS, "year", "value", "expected", "spread")
+    )

@@ -8,10 +8,13 @@ a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearpanel.functions.cells import has_wildcard
 from yearpanel.plans.ingest import panel
+from yearpanel.plans.labels import latest_labels
+from yearpanel.schemas import ALL_OFFENCES_KEY
 from yearpanel.sources.tables import read_areas
 
 # Year assumed as the last reported one for areas that still report.
@@ -96,3 +99,26 @@ def clearance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(levels, "area_id", "left").groupBy("level", "key", "year").agg(
         F.sum("cases").alias("cases"), rate.alias("clearance_rate"), F.count("*").alias("n_areas")
     )
+
+
+def yearly_movers(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
+    """The offences whose cases rose most since the year before, per year and level of area.
+
+    Only areas with figures for both years are compared, so a new area makes no
+    rise. Cases are summed over areas before offences are ranked; the ranking
+    sees one row per offence.
+    """
+    cases = panel(spark, data_dir, measures=["cases"]).where(~has_wildcard("key") & (F.col("key") != ALL_OFFENCES_KEY))
+    series = Window.partitionBy("area_id", "key").orderBy("year")
+    pairs = cases.select(
+        "area_id", "key", "year", "cases", F.lag("year").over(series).alias("_year"), F.lag("cases").over(series).alias("_before")
+    ).where(F.col("_year").cast("long") == F.col("year").cast("long") - 1)
+    levels = read_areas(spark, data_dir).select("area_id", "level")
+    sums = pairs.join(levels, "area_id", "left").groupBy("level", "year", "key").agg(
+        F.sum("_before").alias("cases_before"), F.sum("cases").alias("cases_now")
+    )
+    rises = sums.withColumn("rise", F.col("cases_now") - F.col("cases_before"))
+    ranked = rises.withColumn("rank", F.rank().over(Window.partitionBy("level", "year").orderBy(F.desc("rise"))))
+    top = ranked.where((F.col("rank") <= most) & (F.col("rise") > 0))
+    labels = latest_labels(spark, data_dir)
+    return top.join(labels, "key", "left").select("level", "year", "rank", "key", "label", "cases_before", "cases_now", "rise")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yearpanel.functions.cells import has_wildcard
 from yearpanel.operators import series as series_ops
+from yearpanel.operators.breaks import series_breaks as find_breaks
 from yearpanel.plans.ingest import panel
 from yearpanel.schemas import BANDS
 
@@ -130,3 +131,14 @@ def band_sum_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("band_sum") != F.col("suspects")).withColumn(
         "difference", F.col("band_sum") - F.col("suspects")
     )
+
+
+def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which the suspects of a series settled at another level, with the levels before and after."""
+    return find_breaks(panel(spark, data_dir, measures=["suspects"]))
+
+
+def implausible_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases and suspects so far from the neighbouring years that someone should check them."""
+    measures = ["cases", "suspects"]
+    return series_ops.implausible_values(panel(spark, data_dir, measures=measures), measures)
