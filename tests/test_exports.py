@@ -56,8 +56,8 @@ def test_snapshot_round_trip(spark, data_root):
     docs = exports.snapshot_documents(p, labels)
     assert docs.where(F.col("kind") == "series").count() == p.select("area_id").distinct().count()
     back = snapshots.import_series(docs).drop("doc_id")
-    expected = p.fillna(0.0, ["clearance_rate"])  # a missing rate is written as 0
-    assert normalized(back.select(*PANEL_COLUMNS).collect()) == normalized(expected.collect())
+    assert p.where("clearance_rate is null").count() > 0
+    assert normalized(back.select(*PANEL_COLUMNS).collect()) == normalized(p.select(*PANEL_COLUMNS).collect())
     checked = snapshots.validate_snapshots(docs).collect()
     assert all(r.valid for r in checked)
 
@@ -106,7 +106,7 @@ def test_delivery_files_in_both_encodings(spark, tmp_path):
 
 def test_series_lines_round_trip(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
-    expected = ingest.panel(spark, data_dir).where(F.col("clearance_rate").isNotNull())
+    expected = ingest.panel(spark, data_dir)
     path = str(tmp_path / "series_lines")
     snapshots.write_series_lines(expected, path)
     back = snapshots.read_series_lines(spark, path)

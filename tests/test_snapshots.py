@@ -12,7 +12,7 @@ import pytest
 from tests.compare import normalized
 from yearpanel.plans import snapshots as snapshot_jobs
 from yearpanel.schemas import OBSERVATION_FIELDS
-from yearpanel.sources.snapshots import check_document, inspect_document
+from yearpanel.sources.snapshots import check_document, import_label_lines, inspect_document
 
 
 def observation(year=2005, **overrides):
@@ -205,3 +205,39 @@ def test_label_changes_match_plain_python(spark, data_root):
     got = snapshot_jobs.snapshot_label_changes(spark, data_dir).collect()
     assert normalized(got) == normalized(expected)
     assert expected
+
+
+def _plain_restored(data_dir):
+    """The newest valid documents of both tables, read line by line and member by member."""
+    docs = [d for t in ("panel_snapshots", "line_label_snapshots") for d in pq.read_table(os.path.join(data_dir, f"{t}.parquet")).to_pylist()]
+    labels, newest = {}, {}
+    for d in sorted(docs, key=lambda d: (d["written_at"], d["doc_id"])):
+        if not check_document(d["body"], d["kind"], d["layout"])[0]:
+            continue
+        if d["layout"] == "keyed":
+            content = json.loads(d["body"])
+        else:
+            lines = [json.loads(line) for line in d["body"].split("\n") if line.strip()]
+            content = {line["key"]: line["label" if d["kind"] == "labels" else "series"] for line in lines}
+        if d["kind"] == "labels":
+            labels |= content
+        else:
+            newest[d["area_id"]] = content
+    for area_id, content in newest.items():
+        for key, series in content.items():
+            for obs in {o["year"]: o for o in series}.values():
+                yield (area_id, key, labels.get(key), *(obs[name] for name, _ in OBSERVATION_FIELDS))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_restored_panel_matches_plain_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert normalized(snapshot_jobs.restore_panel(spark, data_dir).collect()) == normalized(_plain_restored(data_dir))
+
+
+def test_label_lines_that_end_in_a_lone_carriage_return(spark):
+    # A made-up document whose last line feed is followed by a carriage return.
+    docs = spark.createDataFrame(
+        [(1, 1, "labels", "lines", '{"key": "100000", "label": "x"}\n\r')], "doc_id long, area_id long, kind string, layout string, body string"
+    )
+    assert [tuple(r) for r in import_label_lines(docs).collect()] == [(1, 1, "100000", "x")]

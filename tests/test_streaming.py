@@ -10,6 +10,7 @@ import pytest
 
 from tests.compare import normalized
 from yearpanel.plans import ingest, trends
+from yearpanel.sources import store
 from yearpanel.streaming import releases as streams
 
 
@@ -82,3 +83,15 @@ def test_long_running_stream_picks_up_new_files(spark, delivered):
     tables = streams.stream_tables(spark, data_dir, "stream_panel")
     got = streams.panel_of(spark, data_dir, tables).collect()
     assert normalized(got) == normalized(ingest.panel(spark, data_dir).collect())
+
+
+def test_a_batch_replayed_after_its_merge_changes_no_curve(spark, delivered, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_PARTS", 1)
+    data_dir, deliver = delivered
+    deliver(3)
+    before = streams.stream_trend_curves(spark, data_dir, max_files_per_trigger=1).collect()
+    tables = streams.stream_tables(spark, data_dir, "stream_curves")
+    last = store.read_table(spark, tables.curves, streams.CURVES).agg({"batch_id": "max"}).first()[0]
+    changed = store.read_table(spark, tables.curves, streams.CURVES).where(f"batch_id = {last}").select("area_id", "key").distinct()
+    streams.refresh_curves(spark, data_dir, tables, changed.checkpoint(), last)
+    assert normalized(streams.stream_trend_curves(spark, data_dir).collect()) == normalized(before)

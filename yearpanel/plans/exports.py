@@ -114,10 +114,6 @@ def snapshot_documents(panel_df: DataFrame, labels: DataFrame) -> DataFrame:
     area come out of one aggregate, so the panel is computed once.
     """
     series = nest_series(panel_df, ["area_id", "key"]).join(labels.select("key", "label"), "key", "left")
-    # The format wants a number for every rate: a missing one is 0, with a mark beside it.
-    rate = lambda o: o["clearanceRate"]
-    marked = lambda o: o.withField("clearanceRateMissing", rate(o).isNull()).withField("clearanceRate", F.coalesce(rate(o), F.lit(0.0)))
-    series = series.withColumn("series", F.transform("series", marked))
     per_area = series.groupBy("area_id").agg(
         F.to_json(
             F.map_from_entries(F.collect_list(F.struct("key", "series"))), {"ignoreNullFields": "false"}

@@ -7,6 +7,12 @@ the file inside the folder), ``area_id`` and ``released_at``. The result has
 the layout of the ``case_rows`` and ``suspect_rows`` tables, so every job runs
 on it unchanged.
 
+Lines end in LF or CRLF, and nothing else ends one. Spark's CSV source would
+also split at a lone CR and drop lines of blanks, so each file is read whole,
+split into lines, and only the lines are parsed as CSV. A file holds one area's
+figures, at most a line per offence key and year, so it fits in a task however
+many files there are.
+
 Spark only decodes a fixed set of charsets without extra settings, so
 windows-1252 files are read as ISO-8859-1 (one code point per byte) and the
 label cells are turned back into their exact bytes; the cases typing decodes
@@ -29,22 +35,22 @@ SUSPECT_FILE_COLUMNS = SUSPECT_RAW_COLUMNS[:28]
 
 
 def _read(spark: SparkSession, folder: str, files: str, columns: list[str], encoding: str) -> DataFrame:
-    """All lines of the matching files below ``folder``, with the path of their file in it.
+    """All lines but the first of the matching files below ``folder``, with the path of their file in it.
 
     Missing and empty cells are null, quoted or not; cells beyond ``columns``
-    are dropped, and so are lines that are empty or hold only blanks.
+    are dropped, and so are empty lines.
     """
-    lines = (
-        spark.read.schema(", ".join(f"`{c}` string" for c in columns))
-        .options(sep=";", header=True, encoding=encoding, escape='"', mode="PERMISSIVE")
-        .options(recursiveFileLookup=True, pathGlobFilter=files)
-        .csv(folder)
-    )
+    whole = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=files).load(folder)
+    text = F.make_valid_utf8(F.col("content").cast("string")) if encoding == "UTF-8" else F.decode("content", encoding)
+    lines = whole.select(F.posexplode(F.split(text, "\n")).alias("_at", "_line"), F.col("_metadata.file_path").alias("_path"))
+    line = F.regexp_replace("_line", r"\r\z", "")
+    cells = F.from_csv(line, ", ".join(f"`{c}` string" for c in columns), {"sep": ";", "escape": '"', "mode": "PERMISSIVE"})
+    lines = lines.where((F.col("_at") > 0) & (line != "")).select("_path", cells.alias("_cells"))
     root = re.sub("^file:/+", "/", folder).rstrip("/") + "/"
     # The file path is an encoded address, in which a plus stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     inside = F.substring(path, F.instr(path, root) + len(root), F.length(path))
-    return lines.select(*[F.nullif(c, F.lit("")).alias(c) for c in columns], inside.alias("source_file"))
+    return lines.select(*[F.nullif(F.col(f"_cells.`{c}`"), F.lit("")).alias(c) for c in columns], inside.alias("source_file"))
 
 
 def _with_delivery(lines: DataFrame, deliveries: DataFrame, order: list[str]) -> DataFrame:

@@ -51,6 +51,8 @@ SERIES = "series"
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _RATE_FIELD = "clearanceRate"
+#: Marks an observation without a clearance rate, whose number is then 0: the format wants one.
+_RATE_MISSING = "clearanceRateMissing"
 _FIELD_NAMES = [name for name, _ in OBSERVATION_FIELDS]
 
 OBSERVATION_SCHEMA = StructType(
@@ -58,9 +60,12 @@ OBSERVATION_SCHEMA = StructType(
         StructField(name, DoubleType() if name == _RATE_FIELD else IntegerType())
         for name, _ in OBSERVATION_FIELDS
     ]
+    + [StructField(_RATE_MISSING, BooleanType())]
 )
 SERIES_DOCUMENT_SCHEMA = MapType(StringType(), ArrayType(OBSERVATION_SCHEMA))
 LABEL_DOCUMENT_SCHEMA = MapType(StringType(), StringType())
+SERIES_LINE_SCHEMA = StructType([StructField("key", StringType()), StructField("series", ArrayType(OBSERVATION_SCHEMA))])
+LABEL_LINE_SCHEMA = StructType([StructField("key", StringType()), StructField("label", StringType())])
 
 #: Why a document fails to decode, the reason that is named first coming first.
 SYNTAX, REPEATED, MISSING, WRONG_TYPE = "syntax", "repeated member", "missing field", "wrong type"
@@ -203,6 +208,11 @@ def invalid_documents(docs: DataFrame) -> DataFrame:
     return docs.select(*columns, document_check().getField("reason").alias("reason")).where("reason is not null")
 
 
+def document_lines(body: Column | str) -> Column:
+    """The lines of a document that are not empty, split as the check splits them."""
+    return F.filter(F.split(body, "\n"), lambda line: ~line.isin("", "\r"))
+
+
 def import_labels(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, area_id, key, label) from valid keyed label documents."""
     valid = valid_documents(docs, LABELS)
@@ -216,8 +226,8 @@ def import_label_lines(docs: DataFrame) -> DataFrame:
     A key on several lines gives several rows.
     """
     valid = valid_documents(docs, LABELS, LINES)
-    lines = valid.select("doc_id", "area_id", F.explode(F.split("body", "\r?\n")).alias("_line")).where("_line <> ''")
-    parsed = lines.select("doc_id", "area_id", F.from_json("_line", "key string, label string").alias("_m"))
+    lines = valid.select("doc_id", "area_id", F.explode(document_lines("body")).alias("_line"))
+    parsed = lines.select("doc_id", "area_id", F.from_json("_line", LABEL_LINE_SCHEMA).alias("_m"))
     return parsed.select("doc_id", "area_id", "_m.key", "_m.label")
 
 
@@ -234,13 +244,23 @@ def import_series(docs: DataFrame) -> DataFrame:
         "doc_id",
         "area_id",
         "key",
-        *[F.col(f"_o.{name}").alias(column) for name, column in OBSERVATION_FIELDS],
+        *observation_columns("_o"),
     )
 
 
 def observation_struct() -> Column:
-    """A panel row as an export observation (camelCase field names)."""
-    return F.struct(*[F.col(column).alias(name) for name, column in OBSERVATION_FIELDS])
+    """A panel row as an export observation (camelCase field names), with a missing rate marked."""
+    fields = {name: F.col(column) for name, column in OBSERVATION_FIELDS}
+    fields |= {_RATE_FIELD: F.coalesce(fields[_RATE_FIELD], F.lit(0.0)), _RATE_MISSING: fields[_RATE_FIELD].isNull()}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def observation_columns(observation: str) -> list[Column]:
+    """The panel columns of an export observation (undoes ``observation_struct``)."""
+    fields = {name: F.col(f"{observation}.{name}") for name, _ in OBSERVATION_FIELDS}
+    marked = F.coalesce(F.col(f"{observation}.{_RATE_MISSING}"), F.lit(False))
+    fields[_RATE_FIELD] = F.when(~marked, fields[_RATE_FIELD])
+    return [fields[name].alias(column) for name, column in OBSERVATION_FIELDS]
 
 
 def nest_series(panel: DataFrame, group_keys: list[str]) -> DataFrame:
@@ -259,7 +279,7 @@ def nest_series(panel: DataFrame, group_keys: list[str]) -> DataFrame:
 def flatten_series(nested: DataFrame, group_keys: list[str]) -> DataFrame:
     """Turn per-series observation lists back into flat panel rows (undoes ``nest_series``)."""
     return nested.select(*group_keys, F.explode("series").alias("_o")).select(
-        *group_keys, *[F.col(f"_o.{name}").alias(column) for name, column in OBSERVATION_FIELDS]
+        *group_keys, *observation_columns("_o")
     )
 
 
@@ -292,13 +312,8 @@ def read_series_lines(spark, path: str) -> DataFrame:
     incomplete = F.col("key").isNull() | F.col("series").isNull()
     # Checked in the value that is exploded: a filter would run after one that drops null lists.
     series = F.when(incomplete, F.raise_error(F.lit("line without key or series"))).otherwise(F.col("series"))
-    rows = lines.select("area_id", "key", F.explode(series).alias("_o")).select(
-        "area_id", "key", *[F.col(f"_o.{name}").alias(column) for name, column in OBSERVATION_FIELDS]
-    )
-    missing = F.lit(False)
-    for _, column in OBSERVATION_FIELDS:
-        missing = missing | F.col(column).isNull()
+    rows = lines.select("area_id", "key", F.explode(series).alias("_o"))
+    missing = F.exists(F.array(*[F.col(f"_o.{name}").isNull() for name in _FIELD_NAMES]), lambda field: field)
     # A filter is always evaluated, so the check cannot be pruned away.
-    return rows.where(
-        F.when(missing, F.raise_error(F.lit("observation with a missing field"))).otherwise(F.lit(True))
-    )
+    checked = rows.where(F.when(missing, F.raise_error(F.lit("observation with a missing field"))).otherwise(F.lit(True)))
+    return checked.select("area_id", "key", *observation_columns("_o"))

@@ -204,9 +204,14 @@ CURVES = "area_id bigint, key string, year int, value double, batch_id bigint"
 
 
 def latest_curves(curves: DataFrame) -> DataFrame:
-    """Of each series, the rows of the last batch that changed it."""
+    """Of each series, the rows of the last batch that changed it.
+
+    A batch that is applied again after its part was merged stands in the table
+    twice, with the same rows.
+    """
     newest = F.max("batch_id").over(Window.partitionBy(*SERIES_KEYS))
-    return curves.withColumn("_newest", newest).where("batch_id = _newest").drop("_newest")
+    last = curves.withColumn("_newest", newest).where("batch_id = _newest").drop("_newest")
+    return last.dropDuplicates([*SERIES_KEYS, "year"])
 
 
 def refresh_curves(spark: SparkSession, data_dir: str, tables: StreamTables, changed: DataFrame, batch_id: int) -> None:
