@@ -77,8 +77,10 @@ def test_flagship_shuffles(spark, small_dir):
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # Two release windows (one per side, reused by the join), one series
-    # window and one aggregate for curves plus means.
-    assert plan.count("Exchange hashpartitioning") <= 4
+    # window and one aggregate for the means, which reads the series' shuffle again.
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    reused = [line for line in shuffles if "ReusedExchange" in line]
+    assert len(shuffles) - len(reused) <= 4 and len(reused) == 1
 
 
 def test_python_only_where_needed(spark, small_dir):

@@ -5,9 +5,8 @@ inside the year range, so every defined curve peaks at exactly 1.0. The mean
 curve averages the defined values of all curves per year.
 
 Plan shape: one shuffle on the series, where a single window computes the year
-coverage and the peak together; then one grouping-sets aggregate emits the
-curve rows and the yearly means together, the per-year sums being combined
-map-side, so the plan behind the curves runs once.
+coverage and the peak together; the yearly means read the same shuffle again
+and shuffle only their sums per year.
 """
 
 from __future__ import annotations
@@ -63,62 +62,34 @@ def peak_scaled(
     )
 
 
-def with_mean_curve(
-    curves: DataFrame,
-    lo: int,
-    hi: int,
-    series_keys: list[str] | None = None,
-    by: str | None = None,
-    by_values: list[str] | None = None,
-) -> DataFrame:
+def yearly_means(curves: DataFrame, values: list[str], lo: int, hi: int) -> DataFrame:
+    """Per year of the range, the mean of the defined ``values``; NULL where none is."""
+    # A row without values for each year makes sure that every year has a mean.
+    spine = year_spine(curves.sparkSession, lo, hi).select("year", *[F.lit(None).cast("double").alias(v) for v in values])
+    return spine.unionByName(curves.select("year", *values)).groupBy("year").agg(*[F.avg(v).alias(v) for v in values])
+
+
+def with_mean_curve(curves: DataFrame, lo: int, hi: int, series_keys: list[str] | None = None) -> DataFrame:
     """Series rows flagged ``is_mean`` false plus the mean curve named ``averages``.
 
     The mean row has NULL in the first series column and the mean key in
     ``key``; every year of the range gets one, NULL when no value is defined.
-    With ``by`` (one of the series keys, e.g. a measure name) there is one mean
-    curve per value of ``by``, for each of ``by_values``.
-
-    Series rows and means come out of one aggregate with two grouping sets:
-    each curve row by its own content (equal rows are counted), and each year.
-    So the plan behind ``curves`` runs once; a union of two readers of
-    ``curves`` would run it twice. One spine row per year (no value) makes
-    sure every year has a mean row and is dropped from the series rows.
     """
     keys = series_keys or SERIES_KEYS
-    groups = [by] if by else []
-    spark = curves.sparkSession
-    rows = curves.select(*keys, "year", "value", F.lit(True).alias("_curve"), F.col("value").alias("_own"))
-    spine = year_spine(spark, lo, hi)
-    if by:
-        # One row per value of ``by`` and year: a size fixed by the caller.
-        labels = F.array(*[F.lit(v) for v in by_values or []])
-        spine = spine.select(F.explode(labels).alias(by), "year")
-    spine = spine.select(
-        *[F.col(k) if k in groups else F.lit(None).cast(curves.schema[k].dataType).alias(k) for k in keys],
-        "year",
-        F.lit(None).cast("double").alias("value"),
-        F.lit(False).alias("_curve"),
-        F.lit(None).cast("double").alias("_own"),
-    )
-    grouped = (
-        rows.unionByName(spine)
-        .groupingSets([[*keys, "year", "_curve", "_own"], [*groups, "year"]], *keys, "year", "_curve", "_own")
-        .agg(F.avg("value").alias("_mean"), F.count("*").alias("_times"), F.grouping_id().alias("_set"))
-    )
-    is_mean = F.col("_set") != 0
-    kept = grouped.where(is_mean | F.col("_curve"))
-    # Equal rows of a series were counted together; each comes back.
-    kept = kept.withColumn("_time", F.explode(F.when(is_mean, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.col("_times").cast("int")))))
-    out = []
-    for k in keys:
-        if k in groups:
-            out.append(F.col(k))
-        elif k == "key":
-            out.append(F.when(is_mean, F.lit(MEAN_CURVE_KEY)).otherwise(F.col("key")).alias("key"))
-        else:
-            out.append(F.when(~is_mean, F.col(k)).alias(k))
-    value = F.when(is_mean, F.col("_mean")).otherwise(F.col("_own"))
-    return kept.select(*out, "year", value.alias("value"), is_mean.alias("is_mean"))
+    return means_first(yearly_means(curves, ["value"], lo, hi), curves.select(*keys, "year", "value"))
+
+
+def means_first(means: DataFrame, curves: DataFrame) -> DataFrame:
+    """One table of ``means`` and the ``curves`` that they were taken of.
+
+    Both come from the same shuffle on the series, and only sums per year are
+    shuffled besides. Spark sees that while the plans of both are alike below
+    it. It keeps the column names of a union's first side all the way down,
+    so the means, which have other columns anyway, have to be that side.
+    """
+    own = {"key": F.lit(MEAN_CURVE_KEY)} | {c: F.col(c) for c in means.columns}
+    columns = [own.get(c, F.lit(None).cast(curves.schema[c].dataType)).alias(c) for c in curves.columns]
+    return means.select(*columns, F.lit(True).alias("is_mean")).unionByName(curves.withColumn("is_mean", F.lit(False)))
 
 
 def trend_curves(panel: DataFrame, measure: str = "suspects", lo: int = 2005, hi: int = 2017) -> DataFrame:

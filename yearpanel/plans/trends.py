@@ -45,8 +45,8 @@ def measure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak-scaled trend and mean for cases, attempts, suspects and each band.
 
     One window over the series computes the year coverage and all 18 peaks
-    at once; the scaled values are unpivoted afterwards, so the sort sees each
-    panel row once instead of once per measure.
+    at once. The means are taken of those wide rows, and both are unpivoted last,
+    so sorts and sums see each panel row once instead of once per measure.
     """
     p = panel(spark, data_dir)
     clipped = p.where(~F.col("key").contains("*") & F.col("year").between(LO, HI))
@@ -61,10 +61,9 @@ def measure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
             for m in TREND_MEASURES
         ],
     ).where(F.col("_covered") == HI - LO + 1)
+    means = trend_ops.yearly_means(scored, TREND_MEASURES, LO, HI).unpivot(["year"], TREND_MEASURES, "measure", "value")
     curves = scored.unpivot(["area_id", "key", "year"], TREND_MEASURES, "measure", "value")
-    return trend_ops.with_mean_curve(
-        curves, LO, HI, series_keys=["measure", "area_id", "key"], by="measure", by_values=TREND_MEASURES
-    )
+    return trend_ops.means_first(means, curves.select("measure", "area_id", "key", "year", "value"))
 
 
 def mean_curve_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
