@@ -3,7 +3,9 @@ restart in between, end in the same panel and curves as the batch jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ import pytest
 from tests.compare import normalized
 from yearpanel.plans import ingest, trends
 from yearpanel.sources import store
+from yearpanel.streaming import deadlines
 from yearpanel.streaming import releases as streams
 
 
@@ -95,3 +98,34 @@ def test_a_batch_replayed_after_its_merge_changes_no_curve(spark, delivered, mon
     changed = store.read_table(spark, tables.curves, streams.CURVES).where(f"batch_id = {last}").select("area_id", "key").distinct()
     streams.refresh_curves(spark, data_dir, tables, changed.checkpoint(), last)
     assert normalized(streams.stream_trend_curves(spark, data_dir).collect()) == normalized(before)
+
+
+def _plain_overdue(spark, data_dir):
+    """(source, area, year, due, delivered) by going through the register area by area."""
+    first = {}
+    for source, typed in (("cases", ingest.typed_cases(spark, data_dir)), ("suspects", ingest.typed_suspects(spark, data_dir))):
+        for r in typed.where("key = '------'").select("area_id", "year", "released_at").collect():
+            place = (source, r.area_id, r.year)
+            first[place] = min(first.get(place, r.released_at), r.released_at)
+    for area in pq.read_table(os.path.join(data_dir, "areas.parquet")).to_pylist():
+        for year in range(area["first_year"], (area["last_year"] or 2021) + 1):
+            due = dt.datetime(year + 2, 1, 1) - dt.timedelta(microseconds=1)
+            for source in ("cases", "suspects"):
+                delivered = first.get((source, area["area_id"], year))
+                if delivered is None or delivered > due:
+                    yield source, area["area_id"], year, due, delivered
+
+
+def test_overdue_deliveries_survive_restarts(spark, delivered, data_root):
+    data_dir, deliver = delivered
+    shutil.copy(os.path.join(data_root, "odd", "areas.parquet"), data_dir)
+    deliver(1)
+    early = deadlines.overdue_deliveries(spark, data_dir, max_files_per_trigger=1).count()
+    deliver(3)
+    found = deadlines.overdue_deliveries(spark, data_dir, max_files_per_trigger=1)
+    expected = list(_plain_overdue(spark, data_dir))
+    assert normalized(found.collect()) == normalized(expected)
+    assert 0 < len(expected) < early  # rows that came later withdrew alerts
+    assert normalized(deadlines.overdue_deliveries(spark, data_dir).collect()) == normalized(expected)
+    now = dt.datetime(2010, 6, 1)
+    assert normalized(deadlines.alerts(spark, data_dir, now).collect()) == normalized(r for r in expected if r[3] < now)

@@ -12,9 +12,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from yearpanel.plans import areas, deliveries, exports, history, ingest, labels, releases, series, snapshots, summary, trends
+from yearpanel.streaming import deadlines
 from yearpanel.streaming import releases as streams
 
-JOB_MODULES = [ingest, history, summary, releases, labels, series, trends, areas, snapshots, exports, deliveries, streams]
+JOB_MODULES = [ingest, history, summary, releases, labels, series, trends, areas, snapshots, exports, deliveries, streams, deadlines]
 
 
 def find_job(name: str):

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearpanel.functions.cells import has_wildcard
+from yearpanel.operators.balancing import consistent_bands
 from yearpanel.plans.ingest import panel
 from yearpanel.plans.labels import latest_labels
-from yearpanel.schemas import ALL_OFFENCES_KEY
+from yearpanel.schemas import ALL_OFFENCES_KEY, BANDS
 from yearpanel.sources.tables import read_areas
 
 # Year assumed as the last reported one for areas that still report.
@@ -122,3 +123,8 @@ def yearly_movers(spark: SparkSession, data_dir: str, most: int = 10) -> DataFra
     top = ranked.where((F.col("rank") <= most) & (F.col("rise") > 0))
     labels = latest_labels(spark, data_dir)
     return top.join(labels, "key", "left").select("level", "year", "rank", "key", "label", "cases_before", "cases_now", "rise")
+
+
+def consistent_age_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age figures of districts and cities, adjusted so that they add up to their state's own."""
+    return consistent_bands(panel(spark, data_dir, measures=["suspects", *BANDS]), read_areas(spark, data_dir))

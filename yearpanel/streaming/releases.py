@@ -45,6 +45,7 @@ class StreamTables:
     suspects: str
     quarantine: str
     curves: str
+    deliveries: str
 
 
 def stream_tables(spark: SparkSession, data_dir: str, name: str) -> StreamTables:
@@ -62,6 +63,7 @@ def stream_tables(spark: SparkSession, data_dir: str, name: str) -> StreamTables
         suspects=os.path.join(root, "suspects"),
         quarantine=os.path.join(root, "quarantine"),
         curves=os.path.join(root, "curves"),
+        deliveries=os.path.join(root, "deliveries"),
     )
 
 
@@ -101,7 +103,8 @@ def release_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     return tagged_cases.unionByName(tagged_suspects)
 
 
-def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_sides(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw cases rows and suspects rows of a micro-batch."""
     cases = batch.where(F.col("side") == CASES).select("case_cells.*")
     suspects = batch.where(F.col("side") == SUSPECTS).select("suspect_cells.*")
     return cases, suspects
@@ -117,7 +120,7 @@ def apply_batch(
     """
     batch = batch.persist()
     try:
-        case_raw, suspect_raw = _split(batch)
+        case_raw, suspect_raw = split_sides(batch)
         bad = quarantine_rows(case_raw, suspect_raw).withColumn("batch_id", F.lit(batch_id).cast("long"))
         store.write_part(bad, tables.quarantine, f"batch-{batch_id}")
         typed_cases = type_cases(case_raw)
@@ -164,7 +167,8 @@ def _start(
     return writer.start()
 
 
-def _run(spark: SparkSession, data_dir: str, tables: StreamTables, on_batch, max_files_per_trigger: int | None):
+def run_stream(spark: SparkSession, data_dir: str, tables: StreamTables, on_batch, max_files_per_trigger: int | None) -> None:
+    """Apply ``on_batch`` to every delivery not yet seen, then return."""
     _start(spark, data_dir, tables, on_batch, max_files_per_trigger, None).awaitTermination()
 
 
@@ -196,7 +200,7 @@ def stream_ingest_releases(spark: SparkSession, data_dir: str, max_files_per_tri
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch, batch_id, tables)
 
-    _run(spark, data_dir, tables, on_batch, max_files_per_trigger)
+    run_stream(spark, data_dir, tables, on_batch, max_files_per_trigger)
     return panel_of(spark, data_dir, tables)
 
 
@@ -241,7 +245,7 @@ def stream_trend_curves(spark: SparkSession, data_dir: str, max_files_per_trigge
         changed = apply_batch(spark, batch, batch_id, tables, with_changes=True)
         refresh_curves(spark, data_dir, tables, changed, batch_id)
 
-    _run(spark, data_dir, tables, on_batch, max_files_per_trigger)
+    run_stream(spark, data_dir, tables, on_batch, max_files_per_trigger)
     curves = latest_curves(store.read_table(spark, tables.curves, CURVES)).where("year is not null").drop("batch_id")
     return trend_ops.with_mean_curve(curves, TREND_FIRST_YEAR, TREND_LAST_YEAR)
 
