@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from yearpanel.functions.cells import has_wildcard
 from yearpanel.operators.balancing import consistent_bands
+from yearpanel.operators.suppression import safe_tables
 from yearpanel.plans.ingest import panel
 from yearpanel.plans.labels import latest_labels
 from yearpanel.schemas import ALL_OFFENCES_KEY, BANDS
@@ -128,3 +129,8 @@ def yearly_movers(spark: SparkSession, data_dir: str, most: int = 10) -> DataFra
 def consistent_age_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age figures of districts and cities, adjusted so that they add up to their state's own."""
     return consistent_bands(panel(spark, data_dir, measures=["suspects", *BANDS]), read_areas(spark, data_dir))
+
+
+def safe_age_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age tables per state, offence and year in which no small count can be read or worked out."""
+    return safe_tables(panel(spark, data_dir, measures=BANDS), read_areas(spark, data_dir))
