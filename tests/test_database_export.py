@@ -123,7 +123,7 @@ def test_tables_per_key_change_together(spark, data_root, database):
     assert database.tables["gone"] == ["old"]
     published = [len(keys & set(t)) for t in database.seen]
     assert set(published) == {1, len(keys)}
-    rows = expected.where(F.col("key") == "------").drop("key").orderBy("area_id", "year").collect()
+    rows = expected.where(F.col("key") == "------").drop("key").orderBy("year", "area_id").collect()
     assert database.tables["------"] == rows
 
 

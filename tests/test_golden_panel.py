@@ -13,6 +13,7 @@ from yearpanel.operators import panel as panel_ops
 from yearpanel.operators import series as series_ops
 from yearpanel.operators import trends as trend_ops
 from yearpanel.operators import typing as typing_ops
+from yearpanel.plans import ingest
 from yearpanel.sources import store
 
 
@@ -218,3 +219,13 @@ def test_repeated_years_stay_repeated_beside_the_mean(spark):
     curves = spark.createDataFrame([(1, "a", 2005, 0.5), (1, "a", 2005, 0.5), (2, "a", 2005, 1.0)], "area_id long, key string, year int, value double")
     found = sorted((r.is_mean, r.area_id or 0, r.value) for r in trend_ops.with_mean_curve(curves, 2005, 2005).collect())
     assert found == [(False, 1, 0.5), (False, 1, 0.5), (False, 2, 1.0), (True, 0, 2 / 3)]
+
+
+def test_round_keys_written_as_powers_of_ten_are_regained(spark, tmp_path):
+    # Made-up deliveries: two damaged round keys, a whole one, and a damaged one that no case row has.
+    cases = [case_row(key, 2005, 10) for key in ("346000", "100000", "200000")]
+    suspects = [suspect_row(key, 2005, n) for n, key in enumerate(("3.46E+05", "1.00E+05", "200000", "5.00E+05"), 1)]
+    case_frame(spark, cases).write.parquet(str(tmp_path / "case_rows.parquet"))
+    suspect_frame(spark, suspects).write.parquet(str(tmp_path / "suspect_rows.parquet"))
+    found = ingest.regained_panel_rows(spark, str(tmp_path)).collect()
+    assert sorted((r.key, r.suspects) for r in found) == [("100000", 2), ("346000", 1)]

@@ -129,3 +129,12 @@ def test_overdue_deliveries_survive_restarts(spark, delivered, data_root):
     assert normalized(deadlines.overdue_deliveries(spark, data_dir).collect()) == normalized(expected)
     now = dt.datetime(2010, 6, 1)
     assert normalized(deadlines.alerts(spark, data_dir, now).collect()) == normalized(r for r in expected if r[3] < now)
+
+
+def test_stream_sets_aside_what_the_batch_job_does(spark, delivered):
+    data_dir, deliver = delivered
+    deliver(3)
+    found = streams.stream_quarantine(spark, data_dir)
+    expected = ingest.quarantine(spark, data_dir)
+    assert normalized(found.select(*expected.columns).collect()) == normalized(expected.collect())
+    assert found.where("batch_id is null").count() == 0 < found.count()

@@ -127,15 +127,14 @@ def wide_curves(curves: DataFrame, lo: int, hi: int, group_keys: list[str]) -> D
 def peak_year(df: DataFrame, measure: str, lo: int, hi: int) -> DataFrame:
     """Per covering series: the greatest measure in range and its earliest year."""
     clipped = df.where(~has_wildcard("key") & F.col("year").between(lo, hi))
-    best = F.max(F.struct(F.col(measure).alias("m"), (-F.col("year")).alias("neg_year")))
-    per_series = clipped.groupBy(*SERIES_KEYS).agg(
-        F.count_distinct("year").alias("_covered"),
-        best.alias("_best"),
-    )
-    return per_series.where(F.col("_covered") == hi - lo + 1).select(
+    # Value and year in one number, the earlier year being greater: a maximum that needs no sorted rows.
+    span = hi - lo + 1
+    best = F.max(F.col(measure).cast("long") * span + (hi - F.col("year")))
+    per_series = clipped.groupBy(*SERIES_KEYS).agg(F.count_distinct("year").alias("_covered"), best.alias("_best"))
+    return per_series.where(F.col("_covered") == span).select(
         *SERIES_KEYS,
-        (-F.col("_best.neg_year")).alias("peak_year"),
-        F.col("_best.m").alias(f"peak_{measure}"),
+        (hi - F.pmod("_best", F.lit(span))).cast("int").alias("peak_year"),
+        F.floor((F.col("_best") - F.pmod("_best", F.lit(span))) / span).cast("int").alias(f"peak_{measure}"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearpanel.functions.cells import has_wildcard
-
+from yearpanel.operators.panel import sort_panel
 from yearpanel.plans.ingest import panel, typed_cases
 from yearpanel.plans.labels import latest_labels_of
 from yearpanel.plans.series import EXPORT_FIRST_YEAR, EXPORT_LAST_YEAR
@@ -90,7 +90,7 @@ def export_complete_series_to_database(spark: SparkSession, data_dir: str, table
 def export_complete_series_per_key_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a database table per key by that key's complete series, all in a single step.
 
-    Tables have the other panel columns, sorted by area and year. Those of keys
+    Tables have the other panel columns, sorted by year and area. Those of keys
     without complete series stay as they are. Only the keys, a fixed
     catalogue, reach the driver. Returns the rows written, with their key.
     """
@@ -101,7 +101,7 @@ def export_complete_series_per_key_to_database(spark: SparkSession, data_dir: st
     rows.withColumn("_key", F.col("key")).write.partitionBy("_key").parquet(folder)
     written = spark.read.schema(rows.schema.add("_key", "string")).parquet(folder)
     keys = sorted(r.key for r in written.select("key").distinct().collect())
-    frames = {key: written.where(F.col("_key") == key).drop("key", "_key").orderBy("area_id", "year") for key in keys}
+    frames = {key: sort_panel(written.where(F.col("_key") == key), "year").drop("key", "_key") for key in keys}
     jdbc.publish(frames, url, properties)
     return written.drop("_key")
 

@@ -86,11 +86,11 @@ def panel(
 
 
 def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine invalid rows and upsert all releases into the panel tables.
+    """Quarantine invalid rows and load all releases into the panel tables.
 
     Each side keeps its latest valid release per (area_id, key, year); the panel
-    is their one-to-one join. Rerunning with more deliveries only replaces the
-    cells that received a later release.
+    is their one-to-one join. The folder holds every delivery, so a rerun
+    replaces what the last one loaded.
     """
     _, current = store.run_together(
         lambda: quarantine_bad_rows(spark, data_dir),
@@ -99,6 +99,7 @@ def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
             typed_cases(spark, data_dir),
             typed_suspects(spark, data_dir),
             store.table_location(spark, "panel", scope=data_dir),
+            part="all-deliveries",
         ),
     )
     return current

@@ -141,10 +141,15 @@ def run_together(*jobs):
         return [f.result() for f in [pool.submit(job) for job in jobs]]
 
 
-def upsert_panel(spark: SparkSession, typed_cases: DataFrame, typed_suspects: DataFrame, location: str) -> DataFrame:
-    """Upsert both typed sides into the panel tables at ``location``; return the panel."""
+def upsert_panel(
+    spark: SparkSession, typed_cases: DataFrame, typed_suspects: DataFrame, location: str, part: str | None = None
+) -> DataFrame:
+    """Upsert both typed sides into the panel tables at ``location``; return the panel.
+
+    Rows that a later load brings again name their ``part``, which is then replaced.
+    """
     cases, suspects = run_together(
-        lambda: upsert_latest(spark, typed_cases, os.path.join(location, "cases"), latest_cases),
-        lambda: upsert_latest(spark, typed_suspects, os.path.join(location, "suspects"), latest_suspects),
+        lambda: upsert_latest(spark, typed_cases, os.path.join(location, "cases"), latest_cases, part),
+        lambda: upsert_latest(spark, typed_suspects, os.path.join(location, "suspects"), latest_suspects, part),
     )
     return panel_from_sides(cases, suspects)
