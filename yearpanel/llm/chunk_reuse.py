@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearpanel.llm.encoding import Remembered, text_encoder
+from yearpanel.llm.encoding import Remembered, TextEncoder
 
 #: A chunk ends where the rolling hash of the last 16 bytes has these bits unset: every 2,048 bytes on average.
 BOUNDARY_BITS = np.uint32((1 << 11) - 1)
@@ -48,7 +48,8 @@ class ChunkEncoder:
     """
 
     def __init__(self, path: str, remembered: int = 5_000):
-        self._encoder = text_encoder(path)
+        # Chunks hold most of what repeats, so fewer words need remembering.
+        self._encoder = TextEncoder(path, remembered=40 * remembered)
         self._chunks = Remembered(self._encoder.encode, remembered)
         self._joins = Remembered(self._join, 8 * remembered)
 
