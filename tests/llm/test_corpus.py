@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from yearpanel.llm import near_duplicates as near_texts
 from yearpanel.llm.encoding import default_tokenizer
 from yearpanel.llm.fingerprints import as_text, likeness, with_fingerprint, with_next_text
 from yearpanel.llm.language import fit_languages, identify_language
@@ -105,6 +106,40 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(empty_documents(spark)).count() == 0
 
 
+def test_linked_sets_meet_in_their_rarest_shingles():
+    """Sets of any sizes with any likeness: none that is linked may be missed."""
+    rng = np.random.default_rng(8)
+    missed = met = 0
+    for _ in range(2_000):
+        n, m = rng.integers(1, 60, 2)
+        common = max(0, min(n, m) - rng.integers(0, 8))
+        pool = rng.permutation(200).astype(np.uint32)  # the smaller a number, the rarer
+        a, b = np.sort(np.r_[pool[:common], pool[60 : 60 + n - common]]), np.sort(np.r_[pool[:common], pool[130 : 130 + m - common]])
+        held = near_texts._RareShingles([b[: near_texts._few(m, 80, False)]], np.array([m]), 80)
+        found = held.partners(a[: near_texts._few(n, 80, False)], n)[0]
+        linked = 100 * common >= 80 * (n + m - common)
+        missed += linked and not found
+        met += linked
+    assert met > 50 and missed == 0
+
+
+def test_texts_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    """Made-up letters with 600 words in common and 93 of their own stay just below 80 percent."""
+    compared, confirmed = [], near_texts._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_texts, "_confirmed", counted)
+    template = " ".join(f"t{i}" for i in range(600))
+    texts = [f"{template} " + " ".join(f"own{d}x{i}" for i in range(93)) for d in range(300)]
+    texts.append(texts[7] + " and more")
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert [r.doc_id for r in found.where("not kept").collect()] == [300]
+    assert sum(compared) < 300 * 42
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from yearpanel.llm.shared import materialize
 BLOCK = 4_096
 #: Coordinates of the sketches that tell which pairs between groups need their whole sets.
 LONG_SKETCH = 1_024
+#: Counters that tell frequent shingles from rare ones.
+RARITY_SLOTS = 1 << 18
 
 SKETCHES = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
 SETS = "doc_id long, shingles array<long>"
@@ -147,40 +150,109 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return checked.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
-def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One byte of each of ``LONG_SKETCH`` coordinates."""
+def _slots(elements: np.ndarray) -> np.ndarray:
+    return (elements & np.uint64(RARITY_SLOTS - 1)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(RARITY_SLOTS, np.int64)
     for batch in batches:
-        sets = [x.values.to_numpy().view(np.uint64) for x in batch.column(1)]
-        sketches = [_mix(similarity_sketch(x, LONG_SKETCH)).astype(np.uint8).tobytes() for x in sets]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["node", "sketch"])
+        counts += np.bincount(_slots(batch.column(0).flatten().to_numpy().view(np.uint64)), minlength=RARITY_SLOTS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """About how many sets hold a shingle, by the last bits of its hash."""
+    counted = sets.select("shingles").mapInArrow(_slot_counts, "slot long, n long")
+    found = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # at most one row per slot
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _few(sizes, percent: int, equal: bool):
+    """How many of its rarest shingles a set must look at to meet every set that it is linked with.
+
+    Linked sets have ``percent`` of the larger one's shingles in common, so the
+    rarest common one is among the first of either. The smaller set has to look
+    at fewer (``equal``), as the larger one has no fewer shingles than itself.
+    """
+    common = -(-2 * percent * sizes // (100 + percent)) if equal else -(-percent * sizes // 100)
+    return sizes - common + 1
+
 
+def _outlines(counts: Broadcast, percent: int):
+    """Per set one byte of each of ``LONG_SKETCH`` coordinates, and its rarest shingles, the rarest first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [x.values.to_numpy().view(np.uint64) for x in batch.column(1)]
+            sketches = [_mix(similarity_sketch(x, LONG_SKETCH)).astype(np.uint8).tobytes() for x in sets]
+            rare = [x[np.lexsort((x, counts.value[_slots(x)]))[: _few(len(x), percent, False)]] for x in sets]
+            rare = [(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in rare]
+            columns = [pa.array(sketches, pa.binary()), pa.array([len(x) for x in sets], pa.int64()), pa.array(rare, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["node", "sketch", "size", "rare"])
+
+    return run
 
-def _alike(least: float):
-    """Pairs (a, b) in one block whose sketches agree in at least that share, and whose groups differ.
 
-    A pair that shares several buckets comes from the smallest of them only.
+class _RareShingles:
+    """Finds the sets of a block that share a rare enough shingle with another set."""
+
+    def __init__(self, rare: list[np.ndarray], sizes: np.ndarray, percent: int):
+        self._sizes, self._percent = sizes, percent
+        rows = np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+        early = np.concatenate([np.arange(len(r)) for r in rare]) < _few(sizes, percent, True)[rows]
+        shingles = np.concatenate(rare)
+        order = np.argsort(shingles, kind="stable")
+        self._shingles, self._rows, self._early = shingles[order], rows[order], early[order]
+
+    def partners(self, rare: np.ndarray, size: int) -> np.ndarray:
+        """True for each set of the block that may be linked with this one."""
+        found = np.zeros(len(self._sizes), bool)
+        few = _few(size, self._percent, True)
+        for at in range(0, len(rare), 256):
+            some = rare[at : at + 256]
+            first, end = (np.searchsorted(self._shingles, some, side) for side in ("left", "right"))
+            lengths = end - first
+            places = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            rows, early = self._rows[places], np.repeat(np.arange(at, at + len(some)) < few, lengths)
+            sizes = self._sizes[rows]
+            found[rows[(early | (size > sizes)) & (self._early[places] | (sizes > size))]] = True
+        return found
+
+
+def _alike(least: float, percent: int):
+    """Pairs (a, b) in one block that may be linked and whose groups differ.
+
+    They share a rare shingle, and their sketches agree in at least ``least`` of
+    all places. The first test keeps texts apart that share a template and no
+    more. A pair that shares several buckets comes from the smallest of them only.
     """
 
     def run(block: pa.Table) -> pa.Table:
-        nodes, roots, parts = (block[c].to_numpy() for c in ("node", "root", "own"))
+        nodes, roots, parts, sizes = (block[c].to_numpy() for c in ("node", "root", "own", "size"))
         sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+        rare = [np.frombuffer(r, np.uint32) for r in block["rare"].to_pylist()]
         left, right = np.flatnonzero(parts == block["i"][0].as_py()), np.flatnonzero(parts == block["j"][0].as_py())
         bucket, shared = block["bucket"][0].as_py(), [frozenset(b) for b in block["shared"].to_pylist()]
-        found = []
-        for x in left:
-            others = right[roots[right] != roots[x]]
+        found = [np.empty((2, 0), np.int64)]
+        held = _RareShingles([rare[y] for y in right], sizes[right], percent) if len(left) and len(right) else None
+        for x in left if held else ():
+            others = right[held.partners(rare[x], sizes[x]) & (roots[right] != roots[x])]
             same = (sketches[others] == sketches[x]).mean(axis=1)
             # One byte of a coordinate agrees by chance once in 256 times.
             near = nodes[np.array([y for y in others[same >= least] if min(shared[x] & shared[y]) == bucket], np.int64)]
             found.append(np.stack([np.minimum(near, nodes[x]), np.maximum(near, nodes[x])]))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64)
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
 
     return run
 
 
 def _pairs_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that share a bucket but no group, and may be linked by their sketches.
+    """Pairs of nodes that share a bucket but no group, and may be linked by their rare shingles and sketches.
 
     Large buckets are compared in blocks. A pair at exactly the wanted likeness
     falls under the bound on sketches about once in a million.
@@ -191,13 +263,15 @@ def _pairs_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent
     rest = materialize(grouped.join(parts, "bucket"), "split-buckets")
     members = sets.withColumnRenamed("doc_id", "node").join(rest.select("node").distinct(), "node", "left_semi")
     shared = rest.groupBy("node").agg(F.collect_set("bucket").alias("shared"))  # at most one for each band
-    rest = rest.join(members.mapInArrow(_long_sketches, "node long, sketch binary"), "node").join(shared, "node")
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+    outlines = members.mapInArrow(_outlines(counts, percent), "node long, sketch binary, size long, rare binary")
+    rest = rest.join(outlines, "node").join(shared, "node")
     rest = rest.withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     rest = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rest = rest.withColumns({"i": F.least("own", "part"), "j": F.greatest("own", "part")})
     wanted = percent / 100
     least = wanted - 4.8 * (wanted * (1 - wanted) / LONG_SKETCH) ** 0.5
-    return rest.groupBy("bucket", "i", "j").applyInArrow(_alike(least), "a long, b long").distinct()
+    return rest.groupBy("bucket", "i", "j").applyInArrow(_alike(least, percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -208,9 +282,9 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
     Equal shingle sets are one node. Sketches put nodes into buckets; in each
     bucket all are compared with its smallest member, whatever its size. Only
-    where a bucket then still holds several groups are the sketches of members
-    of different groups compared, and the whole sets of those that may be
-    linked, so no link between groups is missed and no bucket is expanded into
+    where a bucket then still holds several groups are members of different
+    groups compared: first their rare shingles, one of which linked texts always
+    share, then their sketches, then the whole sets of those that may be linked, so no link between groups is missed and no bucket is expanded into
     all its pairs.
 
     A text that is null or has no words is linked with nothing. A row without
