@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearpanel.operators import similar
 from yearpanel.operators import trends as trend_ops
 from yearpanel.plans.ingest import panel
 from yearpanel.plans.series import TREND_FIRST_YEAR, TREND_LAST_YEAR
@@ -141,6 +142,11 @@ def age_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each series the three others, of any area and offence, whose 2005-2017 curves are closest to its own."""
+    return similar.similar_series(suspect_curves(spark, data_dir), k=3)
+
+
 def curve_shape_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Group the 2005-2017 curves into ``k`` typical shapes with k-means.
 
