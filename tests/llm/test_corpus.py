@@ -17,6 +17,7 @@ from yearpanel.llm.near_duplicates import Likeness, near_duplicates
 from yearpanel.llm.neighbours import nearest_neighbours
 from yearpanel.llm.packing import Capacity, best_fit, pack_documents
 from yearpanel.llm.personal_data import find_personal_data, fit_judge, redact
+from yearpanel.llm.shared import sampled
 from yearpanel.llm.token_counts import count_tokens
 from yearpanel.llm.token_files import EliasFano, read_token_files, write_token_files
 from yearpanel.llm.toxicity import SpellingTrie, fit_toxicity, score_toxicity
@@ -140,6 +141,16 @@ def test_texts_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
     assert sum(compared) < 300 * 42
 
 
+def test_samples_of_huge_tables_have_their_size(spark):
+    """A table's size is only a number here: of 100,000 ids, as many are taken as of that share of any table."""
+    ids = spark.range(100_000).withColumnRenamed("id", "doc_id")
+    assert ids.where(sampled("doc_id", 500, 400)).count() == 100_000
+    assert 800 < ids.where(sampled("doc_id", 10**9, 10**11)).count() < 1_200
+    low = F.shiftrightunsigned(F.xxhash64("doc_id"), 11)
+    least = ids.agg(F.min(low)).first()[0]
+    assert ids.where(sampled("doc_id", least + 1, 2**53)).count() == 1
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearpanel.llm.shared import sampled
+
 LETTER = re.compile(r"[^\W\d_]")
 #: Bytes per n-gram, and how many bytes of a text are hashed at once.
 GRAM, BLOCK = 4, 1_000_000
@@ -86,8 +88,9 @@ def fit_languages(labelled: DataFrame, documents: int = 2_000, share: float = 0.
     of the rate in any other language. Rows without text or lang are left out.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("n") < documents * 1_000_000)
+    # One number per language; with them the scan itself picks the texts, and none is shuffled.
+    sizes = [F.lit(x) for r in rows.groupBy("lang").count().collect() for x in r]
+    chosen = rows.where(sampled("doc_id", documents, F.create_map(*sizes)[F.col("lang")])) if sizes else rows
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearpanel.llm.shared import materialize
+from yearpanel.llm.shared import materialize, sampled
 
 FOUND = "query_id long, vec_id long, score double"
 #: Scores this close may swap places by rounding; such ties are settled by exact sums.
@@ -160,8 +160,7 @@ def _reach(queries: DataFrame, counts: DataFrame, forest: Forest, depth: int) ->
 
 def _needed(queries: DataFrame, reach: DataFrame, points: DataFrame, forest: Forest, k: int) -> int:
     """Points that queries must reach so that the trial queries meet their true neighbours."""
-    share = min(1.0, forest.trial_queries / max(queries.count(), 1))
-    trial = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    trial = queries.where(sampled("vec_id", forest.trial_queries, max(queries.count(), 1)))
     rows = trial.select("vec_id", "embedding", "codes").toArrow()
     if not len(rows):
         return 1
@@ -231,8 +230,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, fores
     """
     points = materialize(_first_copies(_usable(vectors), k + 1), "vectors")
     n = points.count()
-    share = int(1_000_000 * min(1.0, forest.sample / max(n, 1)))
-    sample = points.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).select("embedding").toArrow()
+    sample = points.where(sampled("vec_id", forest.sample, max(n, 1))).select("embedding").toArrow()
     if not len(sample):
         sample = points.select("embedding").limit(1).toArrow()
     if not len(sample):

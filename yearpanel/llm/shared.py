@@ -6,7 +6,8 @@ import os
 import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -36,6 +37,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled(key: str, wanted: int, total: int | Column) -> Column:
+    """True for about ``wanted`` of ``total`` rows, the same ones in every run, by a hash of ``key``.
+
+    The hash has 53 bits, so a sample of the largest tables has its full size too.
+    """
+    return F.shiftrightunsigned(F.xxhash64(key), 11) < F.lit(float(wanted)) / total * float(2**53)
+
+
 def open_location(location: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of a location, for files that tasks write themselves."""
     if location.startswith("file:/") and not location.startswith("file://"):

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearpanel.llm.shared import sampled
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Marks that open or close a quotation.
 QUOTES = "\"“”„«»"
@@ -28,7 +30,8 @@ class Training:
 
     At most about ``documents`` labelled texts are read. A term enters the
     lexicon if the share of toxic texts among those that hold it is at least
-    ``precision``, by the lower Wilson bound at three standard deviations.
+    ``precision``, by the lower Wilson bound at three standard deviations. Of
+    more than ``terms`` such terms, those with the highest bound are taken.
     """
 
     documents: int = 12_000
@@ -178,8 +181,7 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     """
     rows = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     total = rows.select("doc_id").count()
-    share = int(1_000_000 * min(1.0, training.documents / max(total, 1)))
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text", "toxic")
+    sample = rows.where(sampled("doc_id", training.documents, max(total, 1))).select("text", "toxic")
 
     lengths = training.stem_lengths
     counts = sample.mapInArrow(lambda b: _term_counts(b, lengths), "term string, toxic long, clean long")
