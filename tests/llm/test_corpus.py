@@ -84,6 +84,18 @@ def test_token_counts_come_from_the_cache(spark, tmp_path):
     assert len(first) == 8 and spark.read.parquet(cache).count() == stored
 
 
+def test_copies_are_counted_like_single_texts(spark, tmp_path):
+    import sentencepiece
+
+    model = default_tokenizer("piece_bpe_32k.model")
+    count = sentencepiece.SentencePieceProcessor(model_file=model).encode
+    texts = [f"text number {i} of many" if i % 3 else "the same text again" for i in range(3_000)] + [None, "", "", "é ü"]
+    docs = spark.createDataFrame([*enumerate(texts)], DOCS)
+    for _ in range(2):  # the second time from the cache
+        found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(docs, model, str(tmp_path / "cache")).collect()}
+        assert found == {i: (len((t or "").encode()), len(count(t or ""))) for i, t in enumerate(texts)}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = [list(rng.choice(WORDS, 120)) for _ in range(6)]
@@ -236,6 +248,22 @@ def test_short_texts_differ_from_each_other_and_from_none(spark):
     assert len(set(prints)) == 61
 
 
+def test_edits_change_no_words_elsewhere(spark):
+    """Short words beside ever longer ones, Chinese text and data without blanks: one more word changes little."""
+    rng = np.random.default_rng(8)
+    plain = " ".join(rng.choice(WORDS, 300))
+    han = "".join(map(chr, rng.integers(0x4E00, 0x9000, 400)))
+    data = "".join(rng.choice(list("abcdefgh01234567"), 9_000))  # made-up encoded data
+    texts = [plain, han, data, f"{plain} {han}", f"{plain} {data[:6_000]}", f"{han} {data}"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], DOCS)
+    docs = docs.withColumns({"longer": F.concat("text", F.lit(" one two three")), "joined": F.concat(F.lit("x" * 90 + " "), "text")})
+    for name in ("text", "longer", "joined"):
+        docs = with_fingerprint(docs, name, f"{name}_print")
+    own = F.col("text_print")
+    near = docs.select(likeness(own, F.col("longer_print")).alias("a"), likeness(own, F.col("joined_print")).alias("b")).collect()
+    assert len(near) == len(texts) and min(min(r) for r in near) > 0.95
+
+
 def test_anchors_depend_on_each_of_their_words(spark):
     rng = np.random.default_rng(7)
     runs = [list(rng.choice(WORDS, 5, replace=False)) for _ in range(40)]

@@ -12,13 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN, PAIRS = 5, 4
+#: Scripts written without blanks between words.
+UNSPACED = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
+#: Longer runs without a blank, such as encoded data, are read character by character.
+LONGEST_WORD = 100
 
 
 def _words(text: Column) -> Column:
-    """Words between blanks, in lower case; single characters where a script has no blanks."""
-    lower = F.lower(text)
-    words = F.filter(F.split(lower, r"\s+"), lambda w: w != "")
-    return F.when(F.length(text) > 20 * (F.size(words) + 1), F.split(lower, "")).otherwise(words)
+    """Words between blanks, in lower case; each character is one in scripts that have no blanks."""
+    letters = "".join(rf"\p{{Is{script}}}" for script in UNSPACED)
+    spaced = F.regexp_replace(F.lower(text), f"([{letters}])", " $1 ")
+    return F.filter(F.split(spaced, r"\s+"), lambda w: w != "")
+
+
+def _without_long(words: Column) -> Column:
+    """The same words, each very long one split into its characters."""
+    long = lambda w: F.length(w) > LONGEST_WORD
+    split = F.flatten(F.transform(words, lambda w: F.when(long(w), F.split(w, "")).otherwise(F.array(w))))
+    return F.when(F.exists(words, long), split).otherwise(words)
 
 
 def _shifted(values: Column, by: int) -> Column:
@@ -30,10 +41,13 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
 
     The place in the list is the place in the text, so anchors of two texts can
     be matched by position. A text in which no run is an anchor is one as a whole;
-    only a text without words has none.
+    only a text without words has none. What counts as a word is decided where it
+    stands, so an edit changes no words elsewhere. Each row is treated by itself,
+    repeated ones alike; no rows give no rows.
     """
-    hashes, pairs, lowest = "_word_hashes", "_pair_hashes", "_lowest_pairs"
-    steps = docs.withColumn(hashes, F.transform(_words(F.coalesce(F.col(text), F.lit(""))), lambda w: F.xxhash64(w)))
+    words, hashes, pairs, lowest = "_words", "_word_hashes", "_pair_hashes", "_lowest_pairs"
+    steps = docs.withColumn(words, _words(F.coalesce(F.col(text), F.lit(""))))
+    steps = steps.withColumn(hashes, F.transform(_without_long(F.col(words)), lambda w: F.xxhash64(w)))
     # Lists of different length end in nulls, which the last step cuts off.
     steps = steps.withColumn(pairs, F.zip_with(hashes, _shifted(F.col(hashes), 1), lambda a, b: F.xxhash64(a, b)))
     steps = steps.withColumn(lowest, F.zip_with(pairs, _shifted(F.col(pairs), 1), lambda a, b: F.least(a, b)))
@@ -45,7 +59,7 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
     steps = steps.withColumn(name, F.slice(ends, F.lit(1), F.greatest(F.size(hashes) - RUN + 1, F.lit(0))))
     found = F.when(F.exists(name, lambda h: h.isNotNull()), F.col(name)).otherwise(whole)
-    return steps.withColumn(name, found).drop(hashes, pairs, lowest)
+    return steps.withColumn(name, found).drop(words, hashes, pairs, lowest)
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearpanel.llm.shared import keeping_columns
+
 KINDS = ("email", "ip", "card", "phone")
 
 # Possessive repeats and look-behinds find the same matches as the plain forms
@@ -263,8 +265,14 @@ def find_personal_data(docs: DataFrame, judge: Judge) -> DataFrame:
 def redact(docs: DataFrame, judge: Judge) -> DataFrame:
     """``docs`` with each span of personal data in text replaced by its kind, as in ``<EMAIL>``.
 
-    Spans that overlap become one. A missing text stays missing.
+    Spans that overlap become one. A missing text stays missing. All other
+    columns keep their values, whatever their names. Each row is treated by
+    itself, repeated ones alike; no rows give no rows.
     """
+    return keeping_columns(docs, lambda d: _redacted(d, judge), "spans", "base_spans")
+
+
+def _redacted(docs: DataFrame, judge: Judge) -> DataFrame:
     found = find_personal_data(docs.select("*", F.col("text").alias("_whole")), judge)
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
@@ -284,4 +292,4 @@ def redact(docs: DataFrame, judge: Judge) -> DataFrame:
     rest = F.element_at("_cuts", -1)["end"]
     rebuilt = F.concat(F.array_join(F.transform("_cuts", piece), ""), F.substring("_whole", rest + 1, F.length("_whole")))
     text = F.when(F.col("_cuts").isNull(), F.col("_whole")).otherwise(rebuilt)
-    return found.withColumn("text", text).select(*docs.columns)
+    return found.withColumn("text", text)

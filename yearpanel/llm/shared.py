@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,17 @@ def sampled(key: str, wanted: int, total: int | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 11) < F.lit(float(wanted)) / total * float(2**53)
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """Rows that ``step`` makes of ``docs``, with the columns of ``docs``.
+
+    ``added`` names the columns that the step adds for its own use. Those that
+    ``docs`` already has are put aside meanwhile, so their values stay.
+    """
+    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in added}
+    found = step(docs.withColumnsRenamed(aside))
+    return found.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def open_location(location: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of a location, for files that tasks write themselves."""
     if location.startswith("file:/") and not location.startswith("file://"):
