@@ -18,14 +18,14 @@ from yearpanel.llm.near_duplicates import Likeness, near_duplicates
 from yearpanel.llm.packing import Capacity, pack_documents
 from yearpanel.llm.personal_data import fit_judge, redact
 from yearpanel.llm.queries import TARGET, WORD_TOKENIZER, labelled_toxicity, mixture_levels
-from yearpanel.llm.shared import materialize
+from yearpanel.llm.shared import keeping_columns, materialize
 from yearpanel.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not."""
     model = fit_toxicity(labelled_toxicity(spark, docs, data_dir))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return keeping_columns(docs, lambda d: score_toxicity(d, model).where("toxicity < 0.5"), "toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that tokens follow the target weights."""
-    return mix_documents(docs, mixture_levels(), TARGET).select(*docs.columns)
+    return keeping_columns(docs, lambda d: mix_documents(d, mixture_levels(), TARGET), "epoch")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
