@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from yearpanel.llm.shared import materialize
 
 CACHE = "content string, tokenizer string, n_tokens long"
+#: A text is frequent if more than one document in so many has it; there are fewer such texts than this.
+FREQUENT = 1_000
 
 
 @lru_cache(maxsize=2)
@@ -45,7 +47,8 @@ def count_tokens(docs: DataFrame, model: str, cache: str) -> DataFrame:
     ``model`` is a sentencepiece file; ``cache`` a folder of stored counts that
     any number of corpora may share. Content is normalised only where counts
     can't change: a null text is an empty one. Texts found in the cache aren't
-    encoded; of equal new texts one document is, and its count is appended. Rows that
+    encoded; of equal new texts one document is, and its count is appended. Copies of
+    frequent texts get their count where they are, so they never meet in one task. Rows that
     repeat a doc_id or lack one are counted like others. Extra columns are ignored.
     """
     spark, version = docs.sparkSession, tokenizer_version(model)
@@ -53,11 +56,11 @@ def count_tokens(docs: DataFrame, model: str, cache: str) -> DataFrame:
     content = F.sha2("text", 256).alias("content")
     digests = materialize(texts.select("doc_id", content, F.octet_length("text").cast("long").alias("n_bytes")), "text-digests")
 
-    known = read_cache(spark, cache, version)
+    distinct = digests.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    distinct = materialize(distinct, "distinct-texts")
     # Of equal texts, the one with the smallest doc_id is encoded. Texts move by
     # doc_id, so thousands of copies don't meet in one task.
-    misses = digests.join(known, "content", "left_anti").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    misses = misses.withColumnRenamed("content", "_content")
+    misses = distinct.join(read_cache(spark, cache, version), "content", "left_anti").select(F.col("content").alias("_content"), "doc_id")
     chosen = texts.join(misses, texts["doc_id"].eqNullSafe(misses["doc_id"]), "inner").where(F.sha2("text", 256) == F.col("_content"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +73,11 @@ def count_tokens(docs: DataFrame, model: str, cache: str) -> DataFrame:
             )
 
     chosen.select("_content", "text").mapInArrow(encode, CACHE).write.mode("append").parquet(cache)
-    return digests.join(read_cache(spark, cache, version), "content").select("doc_id", "n_bytes", "n_tokens")
+    counts = read_cache(spark, cache, version)
+    frequent = distinct.where(F.col("n") * FREQUENT > digests.count()).select("content")
+    few = F.broadcast(materialize(counts.join(frequent, "content"), "frequent-counts"))  # fewer than FREQUENT rows
+    found = digests.join(few, "content").unionByName(digests.join(few, "content", "left_anti").join(counts, "content"))
+    return found.select("doc_id", "n_bytes", "n_tokens")
 
 
 def cache_location(root: str, name: str) -> str:
