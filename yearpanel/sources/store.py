@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +21,7 @@ from yearpanel.operators.panel import CELL_KEYS, latest_cases, latest_suspects
 from yearpanel.schemas import CASE_MEASURES, PANEL_COLUMNS, SUSPECT_MEASURES
 
 TABLES_DIR_CONF = "spark.yearpanel.tablesDir"
-#: Parts of a table that are read together before they are merged.
+#: Parts of one level that gather before they are merged into a part of the next level.
 MERGE_PARTS = 16
 
 
@@ -70,15 +71,26 @@ def _marks(spark: SparkSession, location: str) -> list[tuple[int, str, str]]:
     return sorted((int(number), part, folder) for number, part, folder in (n.split("@") for n in names))
 
 
-def _current_folders(spark: SparkSession, location: str) -> list[str]:
-    """Folders that make up the table: the newest write of each part.
+def _merged(part: str) -> tuple[int, int, int] | None:
+    """Level, first and last write of a merged part, by its name ``level-<n>-of-<first>-to-<last>``."""
+    found = re.fullmatch(r"level-(\d+)-of-(\d+)-to-(\d+)", part)
+    return tuple(map(int, found.groups())) if found else None
+
+
+def _current_parts(spark: SparkSession, location: str) -> list[tuple[int, int, str]]:
+    """(number, level, folder) of what makes up the table, oldest first: the newest write of each part.
 
-    A part named ``upto-<number>`` stands for all writes up to that number.
+    A merged part takes the place of all writes from its first to its last.
     """
     marks = _marks(spark, location)
-    merged = max((int(p.removeprefix("upto-")) for _, p, _ in marks if p.startswith("upto-")), default=-1)
-    newest = {p: f for n, p, f in marks if n > merged and (not p.startswith("upto-") or p == f"upto-{merged}")}
-    return [os.path.join(location, folder) for folder in newest.values()]
+    spans = [m[1:] for m in (_merged(part) for _, part, _ in marks) if m]
+    left = [mark for mark in marks if not any(first <= mark[0] <= last for first, last in spans)]
+    newest = {part: (number, (_merged(part) or (0,))[0], folder) for number, part, folder in left}
+    return sorted(newest.values())
+
+
+def _current_folders(spark: SparkSession, location: str) -> list[str]:
+    return [os.path.join(location, folder) for _, _, folder in _current_parts(spark, location)]
 
 
 def write_part(df: DataFrame, location: str, part: str) -> DataFrame:
@@ -115,15 +127,32 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, location: str, latest
 
     Only the updates are written; ``latest`` picks the current rows on reading.
     A batch that may be applied again names its ``part``, which is then
-    replaced. Once ``MERGE_PARTS`` parts have gathered, they are merged into one.
+    replaced.
     """
     write_part(latest(updates), location, part or f"add-{uuid.uuid4().hex}")
-    marks = _marks(spark, location)
-    if len(_current_folders(spark, location)) > MERGE_PARTS:
-        write_part(latest(read_table(spark, location, updates.schema)), location, f"upto-{marks[-1][0]}")
+    while _merge_newest(spark, location, latest, updates.schema):
+        pass
     return latest(read_table(spark, location, updates.schema))
 
 
+def _merge_newest(spark: SparkSession, location: str, latest, schema) -> bool:
+    """Merge the newest parts if more than ``MERGE_PARTS`` of one level have gathered.
+
+    Only parts of similar size meet, so a row is written again once per level,
+    not at every merge: three times while the table takes in 5,000 batches.
+    """
+    parts = _current_parts(spark, location)
+    level = parts[-1][1]
+    newest = [part for part in parts if part[1] == level]
+    if len(newest) <= MERGE_PARTS:
+        return False
+    # Parts of higher levels are older. What was written since then is merged or was replaced.
+    first = max((number for number, other, _ in parts if other != level), default=0) + 1
+    rows = spark.read.schema(schema).parquet(*[os.path.join(location, folder) for _, _, folder in newest])
+    write_part(latest(rows), location, f"level-{level + 1}-of-{first}-to-{newest[-1][0]}")
+    return True
+
+
 def panel_from_sides(cases: DataFrame, suspects: DataFrame) -> DataFrame:
     """One-to-one join of the two latest-release side tables into panel rows."""
     c = cases.select(*CELL_KEYS, *CASE_MEASURES)
