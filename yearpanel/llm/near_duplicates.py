@@ -284,8 +284,8 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     bucket all are compared with its smallest member, whatever its size. Only
     where a bucket then still holds several groups are members of different
     groups compared: first their rare shingles, one of which linked texts always
-    share, then their sketches, then the whole sets of those that may be linked, so no link between groups is missed and no bucket is expanded into
-    all its pairs.
+    share, then their sketches, then the whole sets of those that may be linked,
+    so no link between groups is missed and no bucket is expanded into all its pairs.
 
     A text that is null or has no words is linked with nothing. A row without
     doc_id joins the group of equal texts, but stands for none; alone, its
