@@ -138,3 +138,24 @@ def test_stream_sets_aside_what_the_batch_job_does(spark, delivered):
     expected = ingest.quarantine(spark, data_dir)
     assert normalized(found.select(*expected.columns).collect()) == normalized(expected.collect())
     assert found.where("batch_id is null").count() == 0 < found.count()
+
+
+def _plans_of_writes(monkeypatch):
+    """The physical plan of every part that is written from now on."""
+    plans, write = [], store.write_part
+
+    def noted(df, location, part):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, location, part)
+
+    monkeypatch.setattr(store, "write_part", noted)
+    return plans
+
+
+def test_batches_are_read_from_their_files_and_not_held_in_memory(spark, delivered, monkeypatch):
+    data_dir, deliver = delivered
+    deliver(1)
+    plans = _plans_of_writes(monkeypatch)
+    assert streams.stream_quarantine(spark, data_dir).count() > 0
+    assert len(plans) == 3
+    assert not [p for p in plans if "InMemoryTableScan" in p]

@@ -115,24 +115,21 @@ def apply_batch(
 ) -> DataFrame | None:
     """Quarantine and upsert one micro-batch.
 
+    Each step reads the delivered files again, only the columns and the side
+    that it needs: held in memory, a batch takes many times the room of its files.
+
     With ``with_changes`` the distinct series that received valid rows are
-    returned (checkpointed, since the batch itself is released afterwards).
+    returned (checkpointed, since they are read several times).
     """
-    batch = batch.persist()
-    try:
-        case_raw, suspect_raw = split_sides(batch)
-        bad = quarantine_rows(case_raw, suspect_raw).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        store.write_part(bad, tables.quarantine, f"batch-{batch_id}")
-        typed_cases = type_cases(case_raw)
-        typed_suspects = type_suspects(suspect_raw)
-        store.upsert_latest(spark, typed_cases, tables.cases, latest_cases, f"batch-{batch_id}")
-        store.upsert_latest(spark, typed_suspects, tables.suspects, latest_suspects, f"batch-{batch_id}")
-        if not with_changes:
-            return None
-        changed = typed_cases.select(*SERIES_KEYS).unionByName(typed_suspects.select(*SERIES_KEYS)).distinct()
-        return changed.checkpoint(eager=True)
-    finally:
-        batch.unpersist()
+    case_raw, suspect_raw = split_sides(batch)
+    bad = quarantine_rows(case_raw, suspect_raw).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    store.write_part(bad, tables.quarantine, f"batch-{batch_id}")
+    new_cases = store.add_latest(spark, type_cases(case_raw), tables.cases, latest_cases, f"batch-{batch_id}")
+    new_suspects = store.add_latest(spark, type_suspects(suspect_raw), tables.suspects, latest_suspects, f"batch-{batch_id}")
+    if not with_changes:
+        return None
+    changed = new_cases.select(*SERIES_KEYS).unionByName(new_suspects.select(*SERIES_KEYS)).distinct()
+    return changed.checkpoint(eager=True)
 
 
 def _side_schemas(spark: SparkSession, data_dir: str):
