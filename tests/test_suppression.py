@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -45,6 +46,15 @@ def test_made_up_tables_keep_all_laws():
         check_laws(small, np.array([[bool(m >> c & 1) for c in range(columns)] for m in masks]))
 
 
+def test_a_table_of_very_many_areas_takes_little_time():
+    small = np.random.default_rng(3).random((3000, 15)) < 0.02
+    masks = [int(sum(1 << int(c) for c in np.flatnonzero(r))) for r in small]
+    before = time.process_time()
+    hidden = hide_cells(masks, 15)
+    assert time.process_time() - before < 10
+    assert all(h & m == m for h, m in zip(hidden, masks))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_published_tables(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -24,33 +23,55 @@ def _bits(mask: int) -> list[int]:
     return [1 << i for i in range(mask.bit_length()) if mask >> i & 1]
 
 
-def is_exposed(masks: list[int]) -> bool:
-    """Whether the sums of rows and columns give away any hidden count of a table."""
-    return any(_exposed_in_row(mask, number, rows) for rows in [Counter(filter(None, masks))] for mask, number in rows.items())
-
-
-def _exposed_in_row(mask: int, number: int, rows: Counter) -> int:
-    """Columns whose hidden count follows from the sums, in a row that hides ``mask``.
+def _is_exposed(masks: list[int], row: int, column: int) -> bool:
+    """Whether the sums of rows and columns give away the hidden count at ``row`` and ``column``.
 
     Hidden counts link their row with their column. One can be computed exactly
     if no other way leads from its row to its column: where there is one, any
-    amount can be moved around the circle without changing a sum. ``rows``
-    counts the rows that hide the same columns.
+    amount can be moved around the circle without changing a sum.
     """
-    if number > 1 and mask & (mask - 1):
-        return 0
-    others = [m for m, n in rows.items() if m != mask or n > 1]
-    found = 0
-    for column in _bits(mask):
-        reached, before = mask & ~column, 0
-        while reached != before:
-            before = reached
-            for other in others:
-                if other & reached:
-                    reached |= other
-        if not reached & column:
-            found |= column
-    return found
+    reached = masks[row] & ~column
+    if not reached:
+        return True
+    others = [m for r, m in enumerate(masks) if m & (m - 1) and r != row]
+    while not reached & column:
+        before, apart = reached, []
+        for other in others:
+            if other & reached:
+                reached |= other
+            else:
+                apart.append(other)
+        if reached == before:
+            return True
+        others = apart
+    return False
+
+
+def _way(masks: list[int], row: int, column: int) -> list[tuple[int, int]]:
+    """Hidden counts that lead from ``row`` to ``column``, which the row does not hide itself; empty if none do."""
+    ways = {c: [(row, c)] for c in _bits(masks[row])}
+    reached, ahead = masks[row], list(ways)
+    for by in ahead:
+        for r, mask in enumerate(masks):
+            if mask & by and mask & ~reached:
+                for c in [column] if mask & column else _bits(mask & ~reached):
+                    ways[c] = [*ways[by], (r, by), (r, c)]
+                    ahead.append(c)
+                if mask & column:
+                    return ways[column]
+                reached |= mask
+    return []
+
+
+def _cheapest_circle(masks: list[int], row: int, column: int, columns: int) -> tuple[int, int]:
+    """The row and column that close a circle of four with a hidden count and as few more hidden ones as possible."""
+    mask, free, best = masks[row], (1 << columns) - 1 & ~column, (4, 0, 0)
+    for r, other in enumerate(masks):
+        if r != row:
+            pools = (mask & other & free, (mask ^ other) & free, free & ~(mask | other))
+            more, pool = next((n, pool) for n, pool in enumerate(pools) if pool)
+            best = min(best, (more + (not other & column), r, pool & -pool))
+    return best[1:]
 
 
 def hide_cells(small: list[int], columns: int) -> list[int]:
@@ -69,28 +90,17 @@ def hide_cells(small: list[int], columns: int) -> list[int]:
         return [masks[0] | (2 if masks[0] == 1 else 1)] if alone else masks
     for row, mask in enumerate(small):
         for column in _bits(mask):
-            rows = Counter(filter(None, masks))
-            if not _exposed_in_row(masks[row], rows[masks[row]], rows) & column:
-                continue
-            circles = (
-                ((~masks[row] & other).bit_count() + (~masks[r] & (column | other)).bit_count(), r, other)
-                for other in (1 << i for i in range(columns) if 1 << i != column)
-                for r in range(len(masks))
-                if r != row
-            )
-            _, partner, other = min(circles)
-            masks[row] |= other
-            masks[partner] |= column | other
-    shown = True
-    while shown:
-        shown = False
-        for row, mask in enumerate(masks):
-            for column in _bits(mask & ~small[row]):
-                masks[row] &= ~column
-                if is_exposed(masks):
-                    masks[row] |= column
-                else:
-                    shown = True
+            if _is_exposed(masks, row, column):
+                partner, other = _cheapest_circle(masks, row, column, columns)
+                masks[row] |= other
+                masks[partner] |= column | other
+    # All hidden counts lie on circles now. Showing one can only give away those that every
+    # other way from its row to its column uses. One that is needed stays so, whatever else is shown.
+    for row, mask in enumerate(masks):
+        for column in _bits(mask & ~small[row]):
+            masks[row] &= ~column
+            if any(_is_exposed(masks, *cell) for cell in _way(masks, row, column)):
+                masks[row] |= column
     return masks
 
 
