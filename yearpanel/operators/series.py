@@ -36,17 +36,19 @@ def exact_year_series(panel: DataFrame, lo: int, hi: int) -> DataFrame:
     """Series whose set of years is exactly ``lo..hi``: none missing, none outside.
 
     One row per series with ``n_years``. Wildcard keys must be dropped first by
-    the caller when wanted.
+    the caller when wanted. A series marks its years as bits, 64 to a number, so
+    that a task holds a row per series and not one per year.
     """
     _check_range(lo, hi)
-    spans = panel.groupBy(*SERIES_KEYS).agg(
-        F.min("year").alias("_lo"),
-        F.max("year").alias("_hi"),
-        F.count_distinct("year").alias("n_years"),
+    bits = [
+        F.bit_or(F.when(F.col("year").between(first, min(first + 63, hi)), F.expr(f"shiftleft(1L, int(year - {first}))"))).alias(f"_from_{first}")
+        for first in range(lo, hi + 1, 64)
+    ]
+    spans = panel.groupBy(*SERIES_KEYS).agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"), *bits)
+    n_years = sum((F.bit_count(f"_from_{first}") for first in range(lo, hi + 1, 64)), F.lit(0))
+    return spans.where((F.col("_lo") == lo) & (F.col("_hi") == hi) & (n_years == hi - lo + 1)).select(
+        *SERIES_KEYS, n_years.cast("int").alias("n_years")
     )
-    return spans.where(
-        (F.col("_lo") == lo) & (F.col("_hi") == hi) & (F.col("n_years") == hi - lo + 1)
-    ).select(*SERIES_KEYS, F.col("n_years").cast("int").alias("n_years"))
 
 
 def covering_series(panel: DataFrame, lo: int, hi: int) -> DataFrame:
