@@ -152,10 +152,11 @@ def _plans_of_writes(monkeypatch):
     return plans
 
 
-def test_batches_are_read_from_their_files_and_not_held_in_memory(spark, delivered, monkeypatch):
+@pytest.mark.parametrize("job, writes", [(streams.stream_quarantine, 3), (streams.stream_trend_curves, 4)])
+def test_batches_are_read_from_their_files_and_not_held_in_memory(spark, delivered, monkeypatch, job, writes):
     data_dir, deliver = delivered
     deliver(1)
     plans = _plans_of_writes(monkeypatch)
-    assert streams.stream_quarantine(spark, data_dir).count() > 0
-    assert len(plans) == 3
+    assert job(spark, data_dir).count() > 0
+    assert len(plans) == writes
     assert not [p for p in plans if "InMemoryTableScan" in p]
