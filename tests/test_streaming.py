@@ -152,7 +152,7 @@ def _plans_of_writes(monkeypatch):
     return plans
 
 
-@pytest.mark.parametrize("job, writes", [(streams.stream_quarantine, 3), (streams.stream_trend_curves, 4)])
+@pytest.mark.parametrize("job, writes", [(streams.stream_quarantine, 3), (streams.stream_trend_curves, 4), (streams.stream_ingest_releases, 3)])
 def test_batches_are_read_from_their_files_and_not_held_in_memory(spark, delivered, monkeypatch, job, writes):
     data_dir, deliver = delivered
     deliver(1)
