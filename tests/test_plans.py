@@ -61,11 +61,11 @@ def test_jobs_shuffle_only_the_measures_they_need(spark, small_dir):
     assert "age_under_6 DESC" not in curves and "attempts DESC" not in curves
 
 
-@pytest.mark.parametrize("job, joins", [(series.complete_series, 0)], ids=lambda j: getattr(j, "__name__", None))
+@pytest.mark.parametrize("job, joins", [(series.complete_series, 0), (labels.label_catalog, 1)], ids=lambda j: getattr(j, "__name__", None))
 def test_complete_series_hold_each_cell_once(spark, small_dir, job, joins):
     plan = physical_plan(job(spark, small_dir))
     assert len([line for line in plan.splitlines() if "Join" in line]) == joins
-    # A distinct count of years would keep a row per cell up to the last shuffle.
+    # The catalogue joins its labels. A distinct count of years would keep a row per cell up to the last shuffle.
     assert "distinct" not in plan.lower()
 
 
