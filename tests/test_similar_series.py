@@ -40,6 +40,24 @@ def test_made_up_curves_in_many_leaves(spark, monkeypatch):
     check_against_all_pairs(similar.similar_series(spark.createDataFrame(rows, CURVES)).collect(), curves)
 
 
+def test_made_up_curves_in_many_blocks(spark, monkeypatch):
+    for name, rows in (("LEAF_ROWS", 10), ("FIRST_ROWS", 30), ("BLOCK_ROWS", 40)):
+        monkeypatch.setattr(similar, name, rows)
+    rng = np.random.default_rng(6)
+    values = rng.random((400, 5))
+    values[300:] = values[:100] + rng.normal(scale=1e-7, size=(100, 5))  # closer than single precision tells
+    curves = {(i % 7, f"{i:06}"): [float(v) for v in row] for i, row in enumerate(values)}
+    rows = [(*name, 2005 + y, v) for name, row in curves.items() for y, v in enumerate(row)]
+    check_against_all_pairs(similar.similar_series(spark.createDataFrame(rows, CURVES)).collect(), curves)
+
+
+def test_leaves_stay_small_where_most_curves_peak_in_one_year():
+    rows = np.random.default_rng(7).random((1_000, 3)) / 10
+    rows[:, 0] = np.where(np.arange(1_000) % 4, 1.0, 0.0)  # three quarters of the made-up curves
+    year, border = similar.split_borders(rows, 2)[0]
+    assert 0 < (rows[:, year] > border).sum() < len(rows)
+
+
 def test_few_or_no_curves(spark):
     rows = [(1, key, year, value) for key, value in (("a", 1.0), ("b", 0.5)) for year in (2005, 2006)]
     table = spark.createDataFrame(rows, CURVES)
