@@ -69,6 +69,15 @@ def test_complete_series_hold_each_cell_once(spark, small_dir, job, joins):
     assert "distinct" not in plan.lower()
 
 
+@pytest.mark.parametrize("job", [labels.latest_labels, labels.label_catalog], ids=lambda j: j.__name__)
+def test_labels_are_summed_up_before_any_sort(spark, small_dir, job):
+    plan = physical_plan(job(spark, small_dir)).splitlines()
+    # Children print below their parents: what follows the last shuffle runs on every row of the cases.
+    last = max(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
+    assert "HashAggregate" in plan[last + 1]
+    assert not [line for line in plan[last:] if "Sort" in line]
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = physical_plan(trends.trend_curves(spark, small_dir))
     case_scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "case_rows" in line][0]

@@ -19,12 +19,14 @@ from yearpanel.plans.series import complete_series_of
 def latest_labels_of(cases: DataFrame) -> DataFrame:
     """Each key's label from its latest year; ties go to the greatest text.
 
-    A NULL label loses to any text of the same year. Repeats go first, in a
-    hash aggregate; the maximum, which sorts its rows, then sees the few
-    distinct labels of each key and year only.
+    A NULL label loses to any text of the same year. Each label's latest year is
+    found first, in a hash aggregate; the maximum, which sorts its rows, then
+    sees the few labels of each key only. Distinct rows would not do instead:
+    Spark leaves them out below a maximum and sorts every row.
     """
+    latest = cases.groupBy("key", "label").agg(F.max("year").alias("year"))
     best = F.max(F.struct(F.col("year"), F.col("label")))
-    return cases.select("key", "year", "label").distinct().groupBy("key").agg(best.alias("_best")).select("key", F.col("_best.label").alias("label"))
+    return latest.groupBy("key").agg(best.alias("_best")).select("key", F.col("_best.label").alias("label"))
 
 
 def latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
